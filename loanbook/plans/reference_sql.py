@@ -18,7 +18,8 @@ def _read(name: str) -> str:
 def compose(body: str) -> str:
     """Prefix a query with the shared stage definitions."""
     base = _read("base_views.sql").strip().rstrip(",")
-    body = body.strip().rstrip(";")
+    lines = [ln for ln in body.strip().splitlines() if not ln.lstrip().startswith("--")]
+    body = "\n".join(lines).strip().rstrip(";")
     if body[:4].upper() == "WITH":
         return f"{base},\n{body[4:].lstrip()}"
     return f"{base}\n{body}"

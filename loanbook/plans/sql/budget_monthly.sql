@@ -1,0 +1,4 @@
+-- budget_monthly
+WITH m AS (SELECT CAST(date_trunc('month', issue_date) AS DATE) AS month_start, CAST(SUM(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS funded FROM clean_loans GROUP BY 1)
+SELECT cur.month_start, round(prev.funded * 1.1) + 0.0 AS budget_funded FROM m cur
+JOIN m prev ON prev.month_start = CAST(cur.month_start - INTERVAL 1 YEAR AS DATE) ORDER BY 1

@@ -1,0 +1,12 @@
+-- budget_variance
+WITH m AS (SELECT CAST(date_trunc('month', issue_date) AS DATE) AS month_start, CAST(SUM(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS funded FROM clean_loans GROUP BY 1),
+b AS (SELECT cur.month_start, round(prev.funded * 1.1) + 0.0 AS budget_funded FROM m cur JOIN m prev ON prev.month_start = CAST(cur.month_start - INTERVAL 1 YEAR AS DATE)),
+a AS (SELECT issue_year AS year, CAST(SUM(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS total_funded FROM clean_loans GROUP BY 1),
+bb AS (SELECT CAST(year(month_start) AS INTEGER) AS year, CAST(SUM(CAST(budget_funded AS DECIMAL(38,6))) AS DOUBLE) AS budget FROM b GROUP BY 1),
+cal AS (SELECT CAST(range AS INTEGER) AS year FROM range(2016, 2019)),
+j AS (SELECT cal.year, a.total_funded, bb.budget,
+  CASE WHEN a.total_funded IS NOT NULL OR bb.budget IS NOT NULL THEN COALESCE(a.total_funded, 0.0) - COALESCE(bb.budget, 0.0) END AS variance
+  FROM cal LEFT JOIN a ON a.year = cal.year LEFT JOIN bb ON bb.year = cal.year)
+SELECT year, total_funded, budget, variance, variance / NULLIF(budget, 0) AS variance_pct,
+  CASE WHEN variance / NULLIF(budget, 0) < 0 THEN '#C62828' ELSE '#2E7D32' END AS variance_color
+FROM j WHERE total_funded IS NOT NULL OR budget IS NOT NULL ORDER BY year

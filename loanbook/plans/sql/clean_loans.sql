@@ -1,0 +1,2 @@
+-- clean_loans
+SELECT * FROM clean_loans ORDER BY id

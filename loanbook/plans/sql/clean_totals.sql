@@ -1,0 +1,2 @@
+-- clean_totals
+SELECT COUNT(*) AS rows, CAST(COALESCE(SUM(is_default), 0) AS BIGINT) AS defaults, CAST(COALESCE(SUM(is_closed), 0) AS BIGINT) AS closed FROM clean_loans

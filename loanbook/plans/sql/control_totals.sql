@@ -1,0 +1,2 @@
+-- control_totals
+SELECT COUNT(*) AS rows, round(CAST(SUM(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE)) + 0.0 AS funded, round(CAST(SUM(CAST(total_rec_int AS DECIMAL(38,6))) AS DOUBLE)) + 0.0 AS interest, (round((100.0 * (CAST(SUM(is_default) AS DOUBLE) / NULLIF(CAST(SUM(is_closed) AS DOUBLE), 0))) * 100.0) / 100.0 + 0.0) AS default_pct FROM scored_loans

@@ -1,0 +1,2 @@
+-- default_rate_by_band
+WITH l AS (SELECT 'risk_segment' AS attribute, risk_segment AS value, is_closed, is_default FROM scored_loans UNION ALL SELECT 'income_band' AS attribute, income_band AS value, is_closed, is_default FROM scored_loans UNION ALL SELECT 'dti_band' AS attribute, dti_band AS value, is_closed, is_default FROM scored_loans UNION ALL SELECT 'fico_band' AS attribute, fico_band AS value, is_closed, is_default FROM scored_loans) SELECT attribute, value, COUNT(*) AS loans, COUNT(*) FILTER (WHERE is_closed = 1) AS closed_loans, (CAST(COUNT(*) FILTER (WHERE is_default = 1) AS DOUBLE) / NULLIF(CAST(COUNT(*) FILTER (WHERE is_closed = 1) AS DOUBLE), 0)) AS default_rate FROM l GROUP BY 1, 2 ORDER BY 1, 2

@@ -1,0 +1,2 @@
+-- default_rate_by_grade
+SELECT grade, COUNT(*) AS closed_loans, (round((100.0 * (CAST(SUM(is_default) AS DOUBLE) / NULLIF(CAST(COUNT(*) AS DOUBLE), 0))) * 10.0) / 10.0 + 0.0) AS default_pct FROM clean_loans WHERE is_closed = 1 GROUP BY grade ORDER BY grade

@@ -1,0 +1,4 @@
+-- dim_borrower
+SELECT CAST(row_number() OVER (ORDER BY home_ownership COLLATE "C", verification_status COLLATE "C", emp_length COLLATE "C", income_band COLLATE "C", dti_band COLLATE "C", fico_band COLLATE "C") AS BIGINT) AS borrower_key, home_ownership, verification_status, emp_length, income_band, dti_band, fico_band
+FROM (SELECT DISTINCT COALESCE(home_ownership, 'Unknown') AS home_ownership, COALESCE(verification_status, 'Unknown') AS verification_status,
+  COALESCE(emp_length, 'Unknown') AS emp_length, income_band, dti_band, fico_band FROM clean_loans) ORDER BY borrower_key

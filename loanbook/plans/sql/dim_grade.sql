@@ -1,0 +1,2 @@
+-- dim_grade
+SELECT CAST(row_number() OVER (ORDER BY sub_grade COLLATE "C", grade COLLATE "C") AS BIGINT) AS grade_key, grade, sub_grade FROM (SELECT DISTINCT grade, COALESCE(sub_grade, 'Unknown') AS sub_grade FROM clean_loans) ORDER BY grade_key

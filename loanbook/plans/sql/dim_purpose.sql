@@ -1,0 +1,2 @@
+-- dim_purpose
+SELECT CAST(row_number() OVER (ORDER BY purpose COLLATE "C") AS BIGINT) AS purpose_key, purpose FROM (SELECT DISTINCT COALESCE(purpose, 'unknown') AS purpose FROM clean_loans) ORDER BY purpose_key

@@ -1,0 +1,2 @@
+-- dim_state
+SELECT CAST(row_number() OVER (ORDER BY state COLLATE "C") AS BIGINT) AS state_key, state FROM (SELECT DISTINCT COALESCE(addr_state, 'Unknown') AS state FROM clean_loans) ORDER BY state_key

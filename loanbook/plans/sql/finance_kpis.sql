@@ -1,0 +1,2 @@
+-- finance_kpis
+SELECT CAST(SUM(CAST(net_profit AS DECIMAL(38,6))) AS DOUBLE) AS net_profit, (CAST(CAST(SUM(CAST(net_profit AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE) / NULLIF(CAST(CAST(SUM(CAST(CASE WHEN is_closed = 1 THEN funded_amnt END AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE), 0)) AS roi, CAST(SUM(CAST(CASE WHEN is_default = 1 THEN funded_amnt - total_rec_prncp END AS DECIMAL(38,6))) AS DOUBLE) AS gross_loss, (CAST(CAST(SUM(CAST(CASE WHEN is_default = 1 THEN funded_amnt - total_rec_prncp END AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE) / NULLIF(CAST(CAST(SUM(CAST(CASE WHEN is_closed = 1 THEN funded_amnt END AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE), 0)) AS loss_rate FROM clean_loans

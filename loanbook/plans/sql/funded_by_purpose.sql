@@ -1,0 +1,3 @@
+-- funded_by_purpose
+WITH g AS (SELECT COALESCE(purpose, 'unknown') AS purpose, SUM(CAST(funded_amnt AS DECIMAL(38,6))) AS f FROM clean_loans GROUP BY 1)
+SELECT purpose, CAST(f AS DOUBLE) AS total_funded, CAST(f AS DOUBLE) / NULLIF(CAST(SUM(f) OVER () AS DOUBLE), 0) AS share FROM g ORDER BY total_funded DESC, purpose

@@ -1,0 +1,6 @@
+-- funded_by_quarter
+WITH y AS (SELECT issue_year AS year, CAST(quarter(issue_date) AS INTEGER) AS quarter, CAST(SUM(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS f FROM clean_loans GROUP BY 1, 2),
+cal AS (SELECT CAST(a.range AS INTEGER) AS year, CAST(b.range AS INTEGER) AS quarter FROM range(2007, 2019) a, range(1, 5) b)
+SELECT cal.year, cal.quarter, y.f AS total_funded, p.f AS funded_ly, (COALESCE(y.f, 0.0) - p.f) / NULLIF(p.f, 0) AS funded_yoy
+FROM cal LEFT JOIN y ON y.year = cal.year AND y.quarter = cal.quarter LEFT JOIN y p ON p.year = cal.year - 1 AND p.quarter = cal.quarter
+WHERE y.f IS NOT NULL OR p.f IS NOT NULL ORDER BY 1, 2

@@ -1,0 +1,6 @@
+-- funded_by_year
+WITH y AS (SELECT issue_year AS year, COUNT(*) AS n, CAST(SUM(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS f FROM clean_loans GROUP BY 1),
+cal AS (SELECT CAST(range AS INTEGER) AS year FROM range(2007, 2019))
+SELECT cal.year, COALESCE(y.n, 0) AS loans, y.f AS total_funded, p.f AS funded_ly, (COALESCE(y.f, 0.0) - p.f) / NULLIF(p.f, 0) AS funded_yoy
+FROM cal LEFT JOIN y ON y.year = cal.year LEFT JOIN y p ON p.year = cal.year - 1
+WHERE y.f IS NOT NULL OR p.f IS NOT NULL ORDER BY cal.year

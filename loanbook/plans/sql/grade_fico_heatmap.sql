@@ -1,0 +1,2 @@
+-- grade_fico_heatmap
+SELECT grade, (CAST(COUNT(*) FILTER (WHERE fico_band = '1. <670' AND is_default = 1) AS DOUBLE) / NULLIF(CAST(COUNT(*) FILTER (WHERE fico_band = '1. <670' AND is_closed = 1) AS DOUBLE), 0)) AS fico_lt_670, (CAST(COUNT(*) FILTER (WHERE fico_band = '2. 670-699' AND is_default = 1) AS DOUBLE) / NULLIF(CAST(COUNT(*) FILTER (WHERE fico_band = '2. 670-699' AND is_closed = 1) AS DOUBLE), 0)) AS fico_670_699, (CAST(COUNT(*) FILTER (WHERE fico_band = '3. 700-739' AND is_default = 1) AS DOUBLE) / NULLIF(CAST(COUNT(*) FILTER (WHERE fico_band = '3. 700-739' AND is_closed = 1) AS DOUBLE), 0)) AS fico_700_739, (CAST(COUNT(*) FILTER (WHERE fico_band = '4. 740+' AND is_default = 1) AS DOUBLE) / NULLIF(CAST(COUNT(*) FILTER (WHERE fico_band = '4. 740+' AND is_closed = 1) AS DOUBLE), 0)) AS fico_740_plus, (CAST(COUNT(*) FILTER (WHERE fico_band = 'Unknown' AND is_default = 1) AS DOUBLE) / NULLIF(CAST(COUNT(*) FILTER (WHERE fico_band = 'Unknown' AND is_closed = 1) AS DOUBLE), 0)) AS fico_unknown FROM clean_loans GROUP BY grade ORDER BY grade

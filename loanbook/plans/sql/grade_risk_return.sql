@@ -1,0 +1,2 @@
+-- grade_risk_return
+SELECT grade, (CAST(COUNT(*) FILTER (WHERE is_default = 1) AS DOUBLE) / NULLIF(CAST(COUNT(*) FILTER (WHERE is_closed = 1) AS DOUBLE), 0)) AS default_rate, (CAST(CAST(SUM(CAST(net_profit AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE) / NULLIF(CAST(CAST(SUM(CAST(CASE WHEN is_closed = 1 THEN funded_amnt END AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE), 0)) AS roi FROM scored_loans GROUP BY grade ORDER BY grade

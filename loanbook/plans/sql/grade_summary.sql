@@ -1,0 +1,2 @@
+-- grade_summary
+SELECT grade, COUNT(*) AS loans, CAST(SUM(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS total_funded, (CAST(CAST(SUM(CAST(int_rate * funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE) / NULLIF(CAST(CAST(SUM(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE), 0)) / 100.0 AS weighted_int_rate, (CAST(CAST(SUM(CAST(CASE WHEN term_months = 60 THEN funded_amnt END AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE) / NULLIF(CAST(CAST(SUM(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE), 0)) AS long_term_share FROM clean_loans GROUP BY grade ORDER BY grade

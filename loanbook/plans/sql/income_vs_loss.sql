@@ -1,0 +1,2 @@
+-- income_vs_loss
+SELECT grade, CAST(SUM(CAST(total_rec_int AS DECIMAL(38,6))) AS DOUBLE) AS interest_income, CAST(SUM(CAST(CASE WHEN is_default = 1 THEN funded_amnt - total_rec_prncp END AS DECIMAL(38,6))) AS DOUBLE) AS gross_loss FROM clean_loans GROUP BY grade ORDER BY grade

@@ -1,0 +1,2 @@
+-- loan_kpis
+SELECT COUNT(*) AS loans, CAST(SUM(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS total_funded, (CAST(CAST(SUM(CAST(loan_amnt AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE) / NULLIF(CAST(COUNT(loan_amnt) AS DOUBLE), 0)) AS avg_loan_amount, (CAST(CAST(SUM(CAST(int_rate * funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE) / NULLIF(CAST(CAST(SUM(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE), 0)) / 100.0 AS weighted_int_rate FROM scored_loans

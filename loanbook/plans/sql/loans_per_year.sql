@@ -1,0 +1,2 @@
+-- loans_per_year
+SELECT issue_year, COUNT(*) AS n FROM clean_loans GROUP BY issue_year ORDER BY issue_year

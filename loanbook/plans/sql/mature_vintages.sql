@@ -1,0 +1,4 @@
+-- mature_vintages
+WITH v AS (SELECT CAST(year(issue_date) AS INTEGER) AS issue_year, grade, COUNT(*) AS loans, CAST(COALESCE(SUM(is_closed), 0) AS BIGINT) AS closed,
+  CAST(COALESCE(SUM(is_default), 0) AS BIGINT) AS defaults, (round((100.0 * (CAST(SUM(is_default) AS DOUBLE) / NULLIF(CAST(SUM(is_closed) AS DOUBLE), 0))) * 10.0) / 10.0 + 0.0) AS default_pct,
+  (round((100.0 * (CAST(COUNT(*) - SUM(is_closed) AS DOUBLE) / NULLIF(CAST(COUNT(*) AS DOUBLE), 0))) * 10.0) / 10.0 + 0.0) AS pct_still_open FROM scored_loans GROUP BY 1, 2), p AS (SELECT issue_year, MAX(default_pct) FILTER (WHERE grade = 'A') AS A, MAX(default_pct) FILTER (WHERE grade = 'B') AS B, MAX(default_pct) FILTER (WHERE grade = 'C') AS C, MAX(default_pct) FILTER (WHERE grade = 'D') AS D, MAX(default_pct) FILTER (WHERE grade = 'E') AS E, MAX(default_pct) FILTER (WHERE grade = 'F') AS F, MAX(default_pct) FILTER (WHERE grade = 'G') AS G FROM v GROUP BY issue_year) SELECT * FROM p WHERE issue_year BETWEEN 2009 AND 2016 ORDER BY issue_year

@@ -1,0 +1,6 @@
+-- measures_by_grade_year
+SELECT issue_year, grade, COUNT(*) AS loans, CAST(SUM(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS total_funded, CAST(SUM(CAST(total_rec_int AS DECIMAL(38,6))) AS DOUBLE) AS interest_income,
+  (CAST(CAST(SUM(CAST(loan_amnt AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE) / NULLIF(CAST(COUNT(loan_amnt) AS DOUBLE), 0)) AS avg_loan_amount, COUNT(*) FILTER (WHERE is_closed = 1) AS closed_loans, COUNT(*) FILTER (WHERE is_default = 1) AS defaulted_loans, (CAST(COUNT(*) FILTER (WHERE is_default = 1) AS DOUBLE) / NULLIF(CAST(COUNT(*) FILTER (WHERE is_closed = 1) AS DOUBLE), 0)) AS default_rate,
+  CAST(SUM(CAST(net_profit AS DECIMAL(38,6))) AS DOUBLE) AS net_profit, CAST(SUM(CAST(CASE WHEN is_closed = 1 THEN funded_amnt END AS DECIMAL(38,6))) AS DOUBLE) AS closed_funded, (CAST(CAST(SUM(CAST(net_profit AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE) / NULLIF(CAST(CAST(SUM(CAST(CASE WHEN is_closed = 1 THEN funded_amnt END AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE), 0)) AS roi, (CAST(CAST(SUM(CAST(int_rate * funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE) / NULLIF(CAST(CAST(SUM(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE), 0)) / 100.0 AS weighted_int_rate,
+  (CAST(COUNT(*) FILTER (WHERE risk_segment = '3. High') AS DOUBLE) / NULLIF(CAST(COUNT(*) AS DOUBLE), 0)) AS high_risk_share, CAST(SUM(CAST(CASE WHEN is_default = 1 THEN funded_amnt - total_rec_prncp END AS DECIMAL(38,6))) AS DOUBLE) AS gross_loss,
+  (CAST(CAST(SUM(CAST(CASE WHEN is_default = 1 THEN funded_amnt - total_rec_prncp END AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE) / NULLIF(CAST(CAST(SUM(CAST(CASE WHEN is_closed = 1 THEN funded_amnt END AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE), 0)) AS loss_rate, (CAST(CAST(SUM(CAST(CASE WHEN term_months = 60 THEN funded_amnt END AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE) / NULLIF(CAST(CAST(SUM(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE), 0)) AS long_term_share FROM scored_loans GROUP BY 1, 2 ORDER BY 1, 2

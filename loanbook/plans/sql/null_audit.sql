@@ -1,0 +1,2 @@
+-- null_audit
+SELECT COUNT(*) FILTER (WHERE annual_inc IS NULL) AS null_income, COUNT(*) FILTER (WHERE dti IS NULL) AS null_dti, COUNT(*) FILTER (WHERE issue_date IS NULL) AS null_date FROM clean_loans

@@ -1,0 +1,3 @@
+-- open_exposure_by_status
+WITH g AS (SELECT loan_status, grade, COUNT(*) AS loans, SUM(CAST(out_prncp AS DECIMAL(38,6))) AS o FROM clean_loans WHERE is_closed = 0 GROUP BY 1, 2)
+SELECT loan_status, grade, loans, CAST(o AS DOUBLE) AS outstanding, CAST(o AS DOUBLE) / NULLIF(CAST(SUM(o) OVER () AS DOUBLE), 0) AS share FROM g ORDER BY loan_status NULLS LAST, grade NULLS LAST

@@ -1,0 +1,4 @@
+-- profit_by_grade
+SELECT grade, COUNT(*) AS closed_loans, (round(((CAST(CAST(SUM(CAST(int_rate AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE) / NULLIF(CAST(COUNT(int_rate) AS DOUBLE), 0))) * 100.0) / 100.0 + 0.0) AS avg_int_rate,
+  (round((100.0 * (CAST(SUM(is_default) AS DOUBLE) / NULLIF(CAST(COUNT(*) AS DOUBLE), 0))) * 10.0) / 10.0 + 0.0) AS default_pct, (round((CAST(SUM(CAST(net_profit AS DECIMAL(38,6))) AS DOUBLE) / 1000000.0) * 10.0) / 10.0 + 0.0) AS net_profit_musd,
+  (round((100.0 * (CAST(CAST(SUM(CAST(net_profit AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE) / NULLIF(CAST(CAST(SUM(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE), 0))) * 100.0) / 100.0 + 0.0) AS roi_pct FROM clean_loans WHERE is_closed = 1 GROUP BY grade ORDER BY grade

@@ -1,0 +1,5 @@
+-- profit_waterfall
+WITH g AS (SELECT grade, SUM(CAST(net_profit AS DECIMAL(38,6))) AS p FROM clean_loans GROUP BY grade)
+SELECT grade, CAST(p AS DOUBLE) AS net_profit,
+  CAST(SUM(COALESCE(p, 0)) OVER (ORDER BY grade ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS running_total,
+  CAST(p AS DOUBLE) / NULLIF(CAST(SUM(p) OVER () AS DOUBLE), 0) AS share FROM g ORDER BY grade

@@ -1,0 +1,2 @@
+-- purpose_risk_return
+SELECT COALESCE(purpose, 'unknown') AS purpose, COUNT(*) AS loans, CAST(SUM(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS total_funded, (CAST(COUNT(*) FILTER (WHERE is_default = 1) AS DOUBLE) / NULLIF(CAST(COUNT(*) FILTER (WHERE is_closed = 1) AS DOUBLE), 0)) AS default_rate, (CAST(CAST(SUM(CAST(net_profit AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE) / NULLIF(CAST(CAST(SUM(CAST(CASE WHEN is_closed = 1 THEN funded_amnt END AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE), 0)) AS roi, (CAST(CAST(SUM(CAST(loan_amnt AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE) / NULLIF(CAST(COUNT(loan_amnt) AS DOUBLE), 0)) AS avg_loan_amount FROM clean_loans GROUP BY 1 ORDER BY 1

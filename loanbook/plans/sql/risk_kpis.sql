@@ -1,0 +1,2 @@
+-- risk_kpis
+SELECT (CAST(COUNT(*) FILTER (WHERE is_default = 1) AS DOUBLE) / NULLIF(CAST(COUNT(*) FILTER (WHERE is_closed = 1) AS DOUBLE), 0)) AS default_rate, COUNT(*) FILTER (WHERE is_default = 1) AS defaulted_loans, CAST(SUM(CAST(CASE WHEN is_default = 1 THEN funded_amnt - total_rec_prncp END AS DECIMAL(38,6))) AS DOUBLE) AS gross_loss, (CAST(COUNT(*) FILTER (WHERE risk_segment = '3. High') AS DOUBLE) / NULLIF(CAST(COUNT(*) AS DOUBLE), 0)) AS high_risk_share FROM scored_loans

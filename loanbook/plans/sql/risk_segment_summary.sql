@@ -1,0 +1,4 @@
+-- risk_segment_summary
+SELECT risk_segment, COUNT(*) AS loans, CAST(COALESCE(SUM(is_closed), 0) AS BIGINT) AS closed,
+  (round((100.0 * (CAST(SUM(is_default) AS DOUBLE) / NULLIF(CAST(SUM(is_closed) AS DOUBLE), 0))) * 10.0) / 10.0 + 0.0) AS default_pct, (round(((CAST(CAST(SUM(CAST(int_rate AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE) / NULLIF(CAST(COUNT(int_rate) AS DOUBLE), 0))) * 100.0) / 100.0 + 0.0) AS avg_int_rate,
+  (round((100.0 * (CAST(CAST(SUM(CAST(net_profit AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE) / NULLIF(CAST(CAST(SUM(CAST(CASE WHEN is_closed = 1 THEN funded_amnt END AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE), 0))) * 100.0) / 100.0 + 0.0) AS roi_pct FROM scored_loans GROUP BY risk_segment ORDER BY risk_segment

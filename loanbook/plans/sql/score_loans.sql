@@ -1,0 +1,2 @@
+-- score_loans
+SELECT id, loan_id, risk_points, risk_segment FROM scored_loans ORDER BY id

@@ -1,0 +1,7 @@
+-- sliced_purpose_measures
+WITH l AS (SELECT *, COALESCE(purpose, 'unknown') AS p FROM scored_loans WHERE grade = 'C'),
+cur AS (SELECT p, COUNT(*) AS loans, CAST(SUM(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS total_funded, (CAST(COUNT(*) FILTER (WHERE is_default = 1) AS DOUBLE) / NULLIF(CAST(COUNT(*) FILTER (WHERE is_closed = 1) AS DOUBLE), 0)) AS default_rate, (CAST(CAST(SUM(CAST(net_profit AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE) / NULLIF(CAST(CAST(SUM(CAST(CASE WHEN is_closed = 1 THEN funded_amnt END AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE), 0)) AS roi FROM l WHERE issue_year = 2016 GROUP BY p),
+prev AS (SELECT p, CAST(SUM(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS funded_ly FROM l WHERE issue_year = 2015 GROUP BY p)
+SELECT COALESCE(cur.p, prev.p) AS purpose, COALESCE(cur.loans, 0) AS loans, cur.total_funded, cur.default_rate, cur.roi, prev.funded_ly,
+  (COALESCE(cur.total_funded, 0.0) - prev.funded_ly) / NULLIF(prev.funded_ly, 0) AS funded_yoy
+FROM cur FULL JOIN prev ON cur.p = prev.p ORDER BY purpose

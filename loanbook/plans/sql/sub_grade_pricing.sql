@@ -1,0 +1,3 @@
+-- sub_grade_pricing
+SELECT grade, COALESCE(sub_grade, 'Unknown') AS sub_grade, COUNT(*) AS loans, (CAST(CAST(SUM(CAST(int_rate AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE) / NULLIF(CAST(COUNT(int_rate) AS DOUBLE), 0)) AS avg_int_rate,
+  (CAST(CAST(SUM(CAST(int_rate * funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE) / NULLIF(CAST(CAST(SUM(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE), 0)) / 100.0 AS weighted_int_rate, (CAST(COUNT(*) FILTER (WHERE is_default = 1) AS DOUBLE) / NULLIF(CAST(COUNT(*) FILTER (WHERE is_closed = 1) AS DOUBLE), 0)) AS default_rate, (CAST(CAST(SUM(CAST(net_profit AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE) / NULLIF(CAST(CAST(SUM(CAST(CASE WHEN is_closed = 1 THEN funded_amnt END AS DECIMAL(38,6))) AS DOUBLE) AS DOUBLE), 0)) AS roi FROM clean_loans GROUP BY 1, 2 ORDER BY sub_grade, grade

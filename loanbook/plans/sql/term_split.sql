@@ -1,0 +1,3 @@
+-- term_split
+WITH g AS (SELECT term_months, COUNT(*) AS loans, SUM(CAST(funded_amnt AS DECIMAL(38,6))) AS f FROM clean_loans GROUP BY 1)
+SELECT term_months, loans, CAST(f AS DOUBLE) AS total_funded, CAST(f AS DOUBLE) / NULLIF(CAST(SUM(f) OVER () AS DOUBLE), 0) AS share FROM g ORDER BY term_months NULLS LAST

@@ -1,0 +1,2 @@
+-- top_states
+SELECT COALESCE(addr_state, 'Unknown') AS state, CAST(SUM(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS total_funded FROM clean_loans GROUP BY 1 ORDER BY total_funded DESC NULLS LAST, state LIMIT 10

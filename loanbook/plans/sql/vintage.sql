@@ -1,0 +1,4 @@
+-- vintage
+SELECT CAST(year(issue_date) AS INTEGER) AS issue_year, grade, COUNT(*) AS loans, CAST(COALESCE(SUM(is_closed), 0) AS BIGINT) AS closed,
+  CAST(COALESCE(SUM(is_default), 0) AS BIGINT) AS defaults, (round((100.0 * (CAST(SUM(is_default) AS DOUBLE) / NULLIF(CAST(SUM(is_closed) AS DOUBLE), 0))) * 10.0) / 10.0 + 0.0) AS default_pct,
+  (round((100.0 * (CAST(COUNT(*) - SUM(is_closed) AS DOUBLE) / NULLIF(CAST(COUNT(*) AS DOUBLE), 0))) * 10.0) / 10.0 + 0.0) AS pct_still_open FROM scored_loans GROUP BY 1, 2 ORDER BY 1, 2

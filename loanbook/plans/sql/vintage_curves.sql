@@ -1,0 +1,2 @@
+-- vintage_curves
+SELECT issue_year, grade, COUNT(*) FILTER (WHERE is_closed = 1) AS closed_loans, (CAST(COUNT(*) FILTER (WHERE is_default = 1) AS DOUBLE) / NULLIF(CAST(COUNT(*) FILTER (WHERE is_closed = 1) AS DOUBLE), 0)) AS default_rate FROM clean_loans WHERE issue_year BETWEEN 2009 AND 2016 GROUP BY 1, 2 ORDER BY 1, 2

@@ -2,7 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "bigint": LongType(), "double": DoubleType(), "int": IntegerType(),
+    "string": StringType(), "timestamp": TimestampType(),
+}
+
+
+def struct(spec: str) -> StructType:
+    """StructType from 'name type, name type, ...' using the simple types above."""
+    fields = []
+    for part in spec.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
 
 # The delivered loan book: one row per recorded version of a loan.
 LOAN_RECORD_COLUMNS = [
@@ -14,7 +37,7 @@ LOAN_RECORD_COLUMNS = [
     "last_pymnt_d", "application_type", "record_ts",
 ]
 
-LOAN_RECORDS_SCHEMA = StructType.fromDDL(
+LOAN_RECORDS_SCHEMA = struct(
     "id bigint, loan_amnt double, funded_amnt double, funded_amnt_inv double, term string, "
     "int_rate double, installment double, grade string, sub_grade string, emp_title string, "
     "emp_length string, home_ownership string, annual_inc double, verification_status string, "
