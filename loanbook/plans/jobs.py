@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators import clean as clean_ops
-from loanbook.operators import quality, star
+from loanbook.operators import history, quality, star
 from loanbook.operators.budget import budget_monthly as build_budget_monthly
 from loanbook.operators.budget import monthly_funded as build_monthly_funded
 from loanbook.operators.sampling import stratified_sample as draw_sample
 from loanbook.operators.upsert import current_loans as collapse_versions
-from loanbook.plans import dashboard, reports
+from loanbook.operators.upsert import merge_versions
+from loanbook.plans import analytics, dashboard, lending, reports
+from loanbook.plans import model as model_ops
 from loanbook.session import work_dir
+from loanbook.sources import loan_files as loan_files_ops
 from loanbook.sources import store, tables
 
 C = F.col
@@ -348,3 +351,112 @@ def sliced_purpose_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measures_by_grade_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.measures_by_grade_year(scored_stage(spark, data_dir))
+
+
+# ------------------------------------------------------- delivered files
+
+
+def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loan_files_ops.judged_lines(tables.loan_files(spark, data_dir))
+
+
+def parse_loan_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of well-formed delivered lines, stored with the quarantine of the rest."""
+    judged = _judged(spark, data_dir)
+    base = work_dir(spark, data_dir, "landing")
+    store.publish(loan_files_ops.quarantined_lines(judged), f"{base}/quarantine")
+    return _publish_and_read(loan_files_ops.accepted_rows(judged), f"{base}/loan_rows")
+
+
+def quarantine_loan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loan_files_ops.quarantined_lines(_judged(spark, data_dir))
+
+
+def describe_loan_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inferred column types per delivered file, written as one CSV listing."""
+    listing = loan_files_ops.describe_files(tables.loan_files(spark, data_dir))
+    return _publish_report(listing, work_dir(spark, data_dir, "reports", "file_columns"))
+
+
+def extract_loan_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slim 24-column extract of accepted lines, written as CSV text and read back."""
+    slim = loan_files_ops.slim_extract(loan_files_ops.accepted_rows(_judged(spark, data_dir)))
+    table = work_dir(spark, data_dir, "slim_extract")
+    store.publish(slim, table, fmt="csv", **loan_files_ops.CSV_TEXT_OPTIONS)
+    return store.read_current(spark, table, fmt="csv", schema=slim.schema, **loan_files_ops.CSV_TEXT_OPTIONS)
+
+
+def slim_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract_loan_columns(spark, data_dir).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def loan_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """A quick look at the first rows of the slim extract."""
+    return extract_loan_columns(spark, data_dir).limit(n)
+
+
+def merge_loan_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered versions merged with accepted file rows into one current row per loan."""
+    accepted = loan_files_ops.accepted_rows(_judged(spark, data_dir))
+    return merge_versions(tables.loan_records(spark, data_dir), accepted)
+
+
+# ------------------------------------------------------ lending and risk
+
+
+def approval_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lending.approval_rate_by_month(clean_stage(spark, data_dir), tables.loan_rejections(spark, data_dir))
+
+
+def approval_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lending.approval_rate_by_state(clean_stage(spark, data_dir), tables.loan_rejections(spark, data_dir))
+
+
+def rejection_summary_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lending.rejection_summary_by_month(tables.loan_rejections(spark, data_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_amount_quantiles(clean_stage(spark, data_dir))
+
+
+def approx_distinct_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_distinct_profiles(clean_stage(spark, data_dir))
+
+
+def approx_distinct_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_distinct_job_titles(clean_stage(spark, data_dir, keep=("emp_title",)))
+
+
+def risk_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.risk_score_auc(scored_stage(spark, data_dir).where(C("is_closed") == 1))
+
+
+def default_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.default_timing(clean_stage(spark, data_dir, keep=("last_pymnt_d",)))
+
+
+def annualised_return_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.annualised_return_by_grade(clean_stage(spark, data_dir, keep=("last_pymnt_d",)))
+
+
+def default_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the default model on closed loans up to the training year and compare it with the risk points."""
+    closed = scored_stage(spark, data_dir).where(C("is_closed") == 1)
+    _, summary = model_ops.train(closed, work_dir(spark, data_dir, "models", "default_model"))
+    return summary
+
+
+def default_probability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of default of every open loan, from the latest saved model (trained if none)."""
+    model_dir = work_dir(spark, data_dir, "models", "default_model")
+    model = model_ops.load_latest(spark, model_dir)
+    if model is None:
+        closed = scored_stage(spark, data_dir).where(C("is_closed") == 1)
+        model, _ = model_ops.train(closed, model_dir)
+    open_loans = clean_stage(spark, data_dir).where(C("is_closed") == 0)
+    return model_ops.default_probability(model, open_loans).select("id", "p_default")
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.status_transitions(tables.loan_records(spark, data_dir))

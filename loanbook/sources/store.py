@@ -82,3 +82,14 @@ def read_current(
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+def new_version_path(table_dir: str) -> str:
+    """A fresh version folder for writers other than DataFrame writers (such as ML models)."""
+    return f"{table_dir}/{new_version_name()}"
+
+
+def commit_version(spark: SparkSession, version_path: str, info: dict | None = None) -> None:
+    """Commit a version folder that has been written completely."""
+    table_dir, version = version_path.rstrip("/").rsplit("/", 1)
+    FileSystem(spark, table_dir).create_marker(f"{table_dir}/{COMMITS}/{version}", json.dumps(info or {}, sort_keys=True))
