@@ -460,3 +460,10 @@ def default_probability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_transitions(tables.loan_records(spark, data_dir))
+
+
+def refresh_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the whole model (restartable) and return its control totals."""
+    from loanbook.plans.pipeline import refresh_portfolio as run_refresh
+
+    return run_refresh(spark, data_dir, work_dir(spark, data_dir, "portfolio"))

@@ -1,0 +1,158 @@
+"""Micro-batch sinks that maintain tables from change records, applying each batch once.
+
+Every sink stores committed table versions tagged with the micro-batch id.  A
+batch already present in the commits is skipped, so replaying the last batch
+after a restart changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructType
+
+from loanbook.functions.parsing import parse_month
+from loanbook.operators.clean import REQUIRED
+from loanbook.schemas import CURRENT_COLUMNS, LOAN_RECORD_COLUMNS, LOAN_RECORDS_SCHEMA
+from loanbook.sources import store
+from loanbook.streaming.versions import parse_row
+
+C = F.col
+DEC = "decimal(38,6)"
+
+
+def applied_batches(spark: SparkSession, table_dir: str) -> set[int]:
+    return {int(info["batch"]) for _, info in store.all_commits(spark, table_dir) if "batch" in info}
+
+
+def last_batch(spark: SparkSession, table_dir: str) -> int:
+    info = store.commit_info(spark, table_dir)
+    return int(info["batch"]) if info and "batch" in info else -1
+
+
+# ------------------------------------------------------------ current loans
+
+
+def current_delta_sink(table_dir: str):
+    """foreachBatch function appending the new current rows of changed loans as a delta."""
+
+    def write(changes: DataFrame, batch_id: int) -> None:
+        spark = changes.sparkSession
+        if batch_id in applied_batches(spark, table_dir):
+            return
+        rows = changes.select(parse_row(C("row")).alias("r"), "versions").select(
+            *[C(f"r.{c}").alias(c) for c in LOAN_RECORD_COLUMNS], "versions", F.lit(batch_id).cast("long").alias("_batch")
+        )
+        store.publish(rows, table_dir, info={"batch": batch_id})
+
+    return write
+
+
+def maintained_current(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The maintained current-loans table: the newest delta row of every loan."""
+    schema = StructType(list(LOAN_RECORDS_SCHEMA.fields)).add("versions", IntegerType()).add("_batch", LongType())
+    deltas = store.read_all(spark, table_dir, schema)
+    w = Window.partitionBy("id").orderBy(C("_batch").desc())
+    return deltas.withColumn("_rn", F.row_number().over(w)).where(C("_rn") == 1).select(*CURRENT_COLUMNS)
+
+
+# ------------------------------------------------------------ small keyed tables
+
+
+def _fold(spark: SparkSession, table_dir: str, delta: DataFrame, keys: list[str], batch_id: int) -> None:
+    """new table = previous table + delta, summed per key; committed with the batch id."""
+    if batch_id <= last_batch(spark, table_dir):
+        return
+    cols = [c for c in delta.columns if c not in keys]
+    prev = store.read_current(spark, table_dir) if store.current_version(spark, table_dir) else None
+    both = delta if prev is None else prev.select(*keys, *cols).unionByName(delta)
+    folded = both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in cols])
+    store.publish(folded.coalesce(1), table_dir, info={"batch": batch_id})
+
+
+def _status_of(c: str) -> F.Column:
+    return parse_row(C(c)).getField("loan_status")
+
+
+def status_counts_sink(table_dir: str):
+    """Counts of loans per status: +1 under the new status, -1 under the replaced one."""
+
+    def write(changes: DataFrame, batch_id: int) -> None:
+        plus = changes.select(_status_of("row").alias("loan_status"), F.lit(1).cast("long").alias("n"))
+        minus = changes.where(C("prev_row").isNotNull()).select(
+            _status_of("prev_row").alias("loan_status"), F.lit(-1).cast("long").alias("n")
+        )
+        _fold(changes.sparkSession, table_dir, plus.unionByName(minus), ["loan_status"], batch_id)
+
+    return write
+
+
+def status_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    if store.current_version(spark, table_dir) is None:
+        return spark.createDataFrame([], "loan_status string, n long")
+    table = store.read_current(spark, table_dir)
+    return table.where(C("n") > 0).orderBy(C("n").desc(), C("loan_status").asc_nulls_last())
+
+
+def funding_sink(table_dir: str):
+    """Funding per issue month: each loan's latest complete version counts once."""
+
+    def contribution(changes: DataFrame, col: str, sign: int) -> DataFrame:
+        r = parse_row(C(col))
+        complete = None
+        for c in REQUIRED:
+            cond = r.getField(c).isNotNull()
+            complete = cond if complete is None else complete & cond
+        month = parse_month(r.getField("issue_d"))
+        funded = r.getField("funded_amnt")
+        rows = changes.where(C(col).isNotNull()).select(
+            month.alias("month_start"), funded.alias("_f"), complete.alias("_ok")
+        ).where(C("_ok") & C("month_start").isNotNull())
+        return rows.select(
+            "month_start",
+            F.lit(sign).cast("long").alias("loans"),
+            F.when(C("_f").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias("funded_loans"),
+            (F.coalesce(C("_f"), F.lit(0.0)).cast(DEC) * F.lit(sign)).cast(DEC).alias("funded"),
+        )
+
+    def write(changes: DataFrame, batch_id: int) -> None:
+        delta = contribution(changes, "row", 1).unionByName(contribution(changes, "prev_row", -1))
+        _fold(changes.sparkSession, table_dir, delta, ["month_start"], batch_id)
+
+    return write
+
+
+def monthly_funding(spark: SparkSession, table_dir: str) -> DataFrame:
+    if store.current_version(spark, table_dir) is None:
+        return spark.createDataFrame([], "month_start date, funded double")
+    t = store.read_current(spark, table_dir).where(C("loans") > 0)
+    return t.select(
+        "month_start", F.when(C("funded_loans") > 0, C("funded").cast("double")).alias("funded")
+    ).orderBy("month_start")
+
+
+def arrivals_sink(table_dir: str):
+    """Versions and new loans per calendar day of record time (event time, late rows included)."""
+
+    def day(us: F.Column) -> F.Column:
+        return F.window(F.timestamp_micros(us), "1 day").start.cast("date")
+
+    def write(changes: DataFrame, batch_id: int) -> None:
+        versions = changes.select(F.explode(F.split("new_ts", ",")).alias("_t")).select(C("_t").cast("long").alias("_us")).select(
+            day(C("_us")).alias("day"), F.lit(1).cast("long").alias("versions"), F.lit(0).cast("long").alias("new_loans")
+        )
+        moved = changes.where(~C("prev_earliest_us").eqNullSafe(C("earliest_us")))
+        gained = moved.select(day(C("earliest_us")).alias("day"), F.lit(0).cast("long").alias("versions"), F.lit(1).cast("long").alias("new_loans"))
+        lost = moved.where(C("prev_earliest_us").isNotNull()).select(
+            day(C("prev_earliest_us")).alias("day"), F.lit(0).cast("long").alias("versions"), F.lit(-1).cast("long").alias("new_loans")
+        )
+        _fold(changes.sparkSession, table_dir, versions.unionByName(gained).unionByName(lost), ["day"], batch_id)
+
+    return write
+
+
+def arrivals_by_day(spark: SparkSession, table_dir: str) -> DataFrame:
+    if store.current_version(spark, table_dir) is None:
+        return spark.createDataFrame([], "day date, versions long, new_loans long, updates long")
+    t = store.read_current(spark, table_dir).where(C("versions") > 0)
+    return t.select("day", "versions", "new_loans", (C("versions") - C("new_loans")).alias("updates")).orderBy("day")

@@ -1,0 +1,128 @@
+"""Incremental upkeep of loan state from a stream of delivered loan versions.
+
+Versions arrive in any order, late, and repeated.  A stateful operator keyed by
+loan id (``applyInPandasWithState``) keeps, per loan, the latest version seen,
+the set of distinct record times, and the earliest record time.  For every loan
+touched by a micro-batch it emits one change record: the new latest row, the
+row it replaces, the version count, the record times seen for the first time,
+and the earliest record time before and after.  Older or repeated versions
+change nothing and emit nothing.
+
+Sinks turn change records into maintained tables with ``foreachBatch``.  Each
+sink writes a committed version tagged with the micro-batch id, and skips a
+batch it has already applied, so a restart that replays the last batch never
+applies it twice.  State lives in the streaming checkpoint folder, so a
+restarted query resumes where it stopped.
+"""
+
+from __future__ import annotations
+
+import datetime
+import json
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from loanbook.schemas import LOAN_RECORD_COLUMNS, LOAN_RECORDS_SCHEMA
+
+C = F.col
+
+STATE_SCHEMA = "latest_us long, seen string, earliest_us long, row string"
+CHANGE_SCHEMA = (
+    "id long, row string, prev_row string, versions int, new_ts string, "
+    "prev_earliest_us long, earliest_us long"
+)
+JSON_TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+_EPOCH = pd.Timestamp("1970-01-01")
+
+# The state function runs in Python workers; send it (and its helpers) with the
+# task so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _micros(ts) -> int:
+    return int((pd.Timestamp(ts) - _EPOCH) // pd.Timedelta(microseconds=1))
+
+
+def _row_json(rec: dict) -> str:
+    out = {}
+    for k, v in rec.items():
+        if v is None or (isinstance(v, float) and v != v) or v is pd.NaT:
+            out[k] = None
+        elif isinstance(v, (pd.Timestamp, datetime.datetime)):
+            out[k] = pd.Timestamp(v).strftime("%Y-%m-%d %H:%M:%S.%f")
+        elif hasattr(v, "item"):
+            out[k] = v.item()
+        else:
+            out[k] = v
+    return json.dumps(out)
+
+
+def track_loan(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Per-loan state transition; emits at most one change record per loan and batch."""
+    (loan_id,) = key
+    if state.exists:
+        latest_us, seen_text, earliest_us, row = state.get
+        seen = set(int(x) for x in seen_text.split(",")) if seen_text else set()
+    else:
+        latest_us, seen, earliest_us, row = None, set(), None, None
+    prev_row, prev_earliest = row, earliest_us
+    new_ts: set[int] = set()
+    for pdf in batches:
+        for rec in pdf.to_dict("records"):
+            us = _micros(rec["record_ts"])
+            if us not in seen:
+                seen.add(us)
+                new_ts.add(us)
+            if latest_us is None or us > latest_us:
+                latest_us, row = us, _row_json(rec)
+            if earliest_us is None or us < earliest_us:
+                earliest_us = us
+    if not new_ts:
+        return
+    state.update((latest_us, ",".join(str(x) for x in sorted(seen)), earliest_us, row))
+    yield pd.DataFrame(
+        {
+            "id": [loan_id],
+            "row": [row],
+            "prev_row": [prev_row],
+            "versions": [len(seen)],
+            "new_ts": [",".join(str(x) for x in sorted(new_ts))],
+            "prev_earliest_us": [prev_earliest],
+            "earliest_us": [earliest_us],
+        }
+    )
+
+
+def version_changes(versions: DataFrame) -> DataFrame:
+    """Change records of a streaming DataFrame of loan versions."""
+    return versions.select(*LOAN_RECORD_COLUMNS).groupBy("id").applyInPandasWithState(
+        track_loan, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )
+
+
+def parse_row(c: F.Column) -> F.Column:
+    """A change record's JSON row as a struct of loan-record columns."""
+    return F.from_json(c, LOAN_RECORDS_SCHEMA, {"timestampFormat": JSON_TS_FORMAT})
+
+
+def read_versions(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Stream of loan versions from Parquet files landing in a folder."""
+    return (
+        spark.readStream.schema(LOAN_RECORDS_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(landing_dir)
+    )
+
+
+def land_records(records: DataFrame, landing_dir: str, files: int = 8) -> str:
+    """Write loan records as several Parquet files, rows spread so no file is in time order."""
+    spread = records.repartition(files, F.xxhash64("id", "record_ts"))
+    spread.write.mode("errorifexists").parquet(landing_dir)
+    return landing_dir
