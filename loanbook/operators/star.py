@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions import bands, parsing
@@ -28,6 +28,9 @@ CALENDAR_END = "2018-12-31"
 # Rows of a dimension that may be broadcast to every task.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Rows of a dimension small enough to number in one ordered partition.
+MAX_LOCAL_KEY_ROWS = 200_000
+
 
 def star_source(clean: DataFrame) -> DataFrame:
     """Clean loans with descriptive nulls labelled, ready for dimension lookups."""
@@ -58,10 +61,25 @@ def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALEND
     )
 
 
-def build_dimension(df: DataFrame, cols: Sequence[str], key: str, order: Sequence[str] | None = None) -> DataFrame:
-    """Distinct rows of ``cols`` numbered 1..N by ``order`` (ascending, by code points)."""
-    distinct = df.select(*cols).distinct()
-    keyed = assign_row_id(distinct, list(order or cols), id_col=key)
+def build_dimension(
+    df: DataFrame,
+    cols: Sequence[str],
+    key: str,
+    order: Sequence[str] | None = None,
+    max_local_rows: int = MAX_LOCAL_KEY_ROWS,
+) -> DataFrame:
+    """Distinct rows of ``cols`` numbered 1..N by ``order`` (ascending, by code points).
+
+    The distinct rows are counted first: a dimension within ``max_local_rows``
+    is numbered by a window over one ordered partition; a larger one gets the
+    distributed numbering of ``assign_row_id``.
+    """
+    distinct = df.select(*cols).distinct().cache()
+    order_cols = list(order or cols)
+    if distinct.count() <= max_local_rows:
+        keyed = distinct.withColumn(key, F.row_number().over(Window.orderBy(*order_cols)).cast("long"))
+    else:
+        keyed = assign_row_id(distinct, order_cols, id_col=key)
     return keyed.select(key, *cols)
 
 

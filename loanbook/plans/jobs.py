@@ -47,11 +47,17 @@ def scored_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_ops.scored(clean_stage(spark, data_dir))
 
 
-def star_stage(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Clean loans with ids -> dimensions -> fact (lazy; dimension keys are materialised)."""
+def star_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, DataFrame], DataFrame]:
+    """(star source rows, dimensions, fact): clean loans with ids -> dimensions -> fact."""
     src = star.star_source(clean_stage(spark, data_dir, with_loan_id=True))
     dims = star.all_dimensions(src)
-    return star.fact_loans(src, dims), dims
+    return src, dims, star.fact_loans(src, dims)
+
+
+def star_stage(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The fact and dimensions (lazy; loan ids and dimension keys are materialised)."""
+    _, dims, fact = star_parts(spark, data_dir)
+    return fact, dims
 
 
 def model_stage(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -121,12 +127,12 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Fails when the fact lost or gained loans or a dimension lookup failed.
     """
-    fact, dims = star_stage(spark, data_dir)
+    src, dims, fact = star_parts(spark, data_dir)
     base = work_dir(spark, data_dir, "star")
     for name, dim in dims.items():
         store.publish(dim, f"{base}/{name}")
     stored = _publish_and_read(fact, f"{base}/fact_loans")
-    check_star(stored, clean_stage(spark, data_dir))
+    check_star(stored, src)
     return stored
 
 
