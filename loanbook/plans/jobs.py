@@ -473,3 +473,19 @@ def refresh_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     from loanbook.plans.pipeline import refresh_portfolio as run_refresh
 
     return run_refresh(spark, data_dir, work_dir(spark, data_dir, "portfolio"))
+
+
+def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files of the exported model and sample with their sizes, exporting first when needed."""
+    from loanbook.sources.export import export_manifest as list_exports
+
+    stored_model_fact(spark, data_dir)
+    model_dir = work_dir(spark, data_dir, "bi_model")
+    names = ["fact_loans", "dim_date", "dim_grade", "dim_purpose", "dim_state", "dim_borrower", "budget_monthly"]
+    return list_exports(
+        spark,
+        {
+            "bi_model": [f"{model_dir}/{n}" for n in names],
+            "bi_sample": [work_dir(spark, data_dir, "bi_sample", "fact_loans")],
+        },
+    )

@@ -31,3 +31,9 @@ def loan_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declined applications; the table has no key."""
     return read_table(spark, data_dir, "loan_rejections")
+
+
+def register_views(frames: dict[str, DataFrame]) -> None:
+    """Name DataFrames as temporary views so SQL in the same session can refer to them."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
