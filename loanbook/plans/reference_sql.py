@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what several jobs return, used as their tests.
 
-Each ``sql/<name>.sql`` file holds the query of the job of that name over
-views named after the delivered tables.  ``base_views.sql`` defines the shared
+Each ``sql/<name>.sql`` file beside a job's code (``loanbook/plans/sql`` for
+batch jobs, ``loanbook/streaming/sql`` for streaming jobs) holds the query the
+job of that name must equal, over views named after the delivered tables.  ``base_views.sql`` defines the shared
 stages (current, clean and scored loans) as common table expressions that the
 query files refer to.
 """
@@ -25,11 +26,15 @@ def compose(body: str) -> str:
     return f"{base}\n{body}"
 
 
+SQL_PACKAGES = ("loanbook.plans", "loanbook.streaming")
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> complete DuckDB SQL."""
     out = {}
-    folder = resources.files("loanbook.plans").joinpath("sql")
-    for entry in sorted(folder.iterdir(), key=lambda p: p.name):
-        if entry.name.endswith(".sql") and entry.name != "base_views.sql":
-            out[entry.name[:-4]] = compose(entry.read_text())
+    for package in SQL_PACKAGES:
+        folder = resources.files(package).joinpath("sql")
+        for entry in sorted(folder.iterdir(), key=lambda p: p.name):
+            if entry.name.endswith(".sql") and entry.name != "base_views.sql":
+                out[entry.name[:-4]] = compose(entry.read_text())
     return out

@@ -1,0 +1,7 @@
+-- approval_rate_by_month
+WITH a AS (SELECT CAST(date_trunc('month', issue_date) AS DATE) AS month_start, COUNT(*) AS accepted FROM clean_loans GROUP BY 1),
+d AS (SELECT CAST(date_trunc('month', application_date) AS DATE) AS month_start, COUNT(*) AS declined FROM loan_rejections GROUP BY 1),
+j AS (SELECT COALESCE(a.month_start, d.month_start) AS month_start, COALESCE(a.accepted, 0) AS accepted, COALESCE(d.declined, 0) AS declined
+      FROM a FULL JOIN d ON a.month_start = d.month_start)
+SELECT month_start, accepted, declined, CAST(accepted AS DOUBLE) / NULLIF(CAST(accepted + declined AS DOUBLE), 0) AS approval_rate
+FROM j WHERE accepted + declined > 0 ORDER BY month_start

@@ -1,0 +1,7 @@
+-- approval_rate_by_state
+WITH a AS (SELECT COALESCE(addr_state, 'Unknown') AS state, COUNT(*) AS accepted FROM clean_loans GROUP BY 1),
+d AS (SELECT COALESCE(addr_state, 'Unknown') AS state, COUNT(*) AS declined FROM loan_rejections GROUP BY 1),
+j AS (SELECT COALESCE(a.state, d.state) AS state, COALESCE(a.accepted, 0) AS accepted, COALESCE(d.declined, 0) AS declined
+      FROM a FULL JOIN d ON a.state = d.state)
+SELECT state, accepted, declined, CAST(accepted AS DOUBLE) / NULLIF(CAST(accepted + declined AS DOUBLE), 0) AS approval_rate
+FROM j WHERE accepted + declined > 0 ORDER BY state

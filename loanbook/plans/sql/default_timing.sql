@@ -1,0 +1,10 @@
+-- default_timing
+WITH d AS (
+  SELECT c.grade, CAST(COALESCE((year(strptime('01-' || l.last_pymnt_d, '%d-%b-%Y')) * 12 + month(strptime('01-' || l.last_pymnt_d, '%d-%b-%Y')))
+                   - (year(c.issue_date) * 12 + month(c.issue_date)), 0) AS INTEGER) AS months_on_book
+  FROM clean_loans c JOIN current_loans l USING (id) WHERE c.is_default = 1),
+g AS (SELECT grade, months_on_book, COUNT(*) AS defaults FROM d GROUP BY 1, 2)
+SELECT grade, months_on_book, defaults,
+  CAST(SUM(defaults) OVER (PARTITION BY grade ORDER BY months_on_book ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+    / CAST(SUM(defaults) OVER (PARTITION BY grade) AS DOUBLE) AS cum_share
+FROM g ORDER BY 1, 2

@@ -1,0 +1,8 @@
+-- risk_score_auc
+WITH c AS (SELECT risk_points AS s, COUNT(*) FILTER (WHERE is_default = 1) AS pos, COUNT(*) FILTER (WHERE is_default = 0) AS neg
+           FROM scored_loans WHERE is_closed = 1 GROUP BY 1),
+w AS (SELECT pos, neg, COALESCE(SUM(neg) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM c)
+SELECT CAST(COALESCE(SUM(pos), 0) AS BIGINT) AS n_default, CAST(COALESCE(SUM(neg), 0) AS BIGINT) AS n_good,
+  SUM(CAST(pos AS DOUBLE) * (CAST(below AS DOUBLE) + CAST(neg AS DOUBLE) / 2.0))
+    / NULLIF(CAST(SUM(pos) AS DOUBLE) * CAST(SUM(neg) AS DOUBLE), 0) AS auc
+FROM w

@@ -1,0 +1,2 @@
+-- stream_monthly_funding
+SELECT CAST(date_trunc('month', issue_date) AS DATE) AS month_start, CAST(SUM(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS funded FROM clean_loans GROUP BY 1 ORDER BY 1
