@@ -26,14 +26,27 @@ LANDING_FILES = 4
 FILE_LINES_SCHEMA = struct("file_name string, line_no bigint, line string")
 
 
-def _drain(stream_df: DataFrame, sink, checkpoint_dir: str) -> None:
-    query = (
-        stream_df.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+def _drain(stream_df: DataFrame, sink, checkpoint_dir: str, state_partitions: int | None = None) -> None:
+    """Run a query until the landed input is consumed.
+
+    The number of state partitions is fixed when a query first starts (and kept
+    in its checkpoint); it defaults to the cluster's parallelism rather than the
+    session's shuffle setting.
+    """
+    spark = stream_df.sparkSession
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        query = (
+            stream_df.writeStream.outputMode("update")
+            .foreachBatch(sink)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
 
 
