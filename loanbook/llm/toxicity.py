@@ -29,8 +29,8 @@ BATCH = 128
 TEXTS_AT_ONCE = 500
 
 #: Bounds of the training sample: texts of each label, and characters of a text.
-SAMPLE_TEXTS = 4000
-SAMPLE_CHARS = 20_000
+SAMPLE_TEXTS = 2500
+SAMPLE_CHARS = 10_000
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -258,15 +258,15 @@ def trained(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, toxi
     """A model of a bounded sample of the labelled texts.
 
     The sample has at most ``SAMPLE_TEXTS`` texts of each label, none longer than
-    ``SAMPLE_CHARS`` characters, chosen by a hash of their ids.
+    ``SAMPLE_CHARS`` characters, chosen by a hash of their ids.  Null labels and texts teach nothing.
     """
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    marks = labels.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{toxic_col}`").alias("toxic"))
-    known = texts.where(F.length("text") <= SAMPLE_CHARS).join(marks.where("toxic IN (0, 1)"), "id")
+    marks = labels.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{toxic_col}`").alias("toxic")).distinct()
     order = F.xxhash64(F.col("id").cast("string"))
-    rows = []
-    for label in (0, 1):
-        rows += known.where(F.col("toxic") == label).orderBy(order, "text").limit(SAMPLE_TEXTS).collect()
+    chosen = [marks.where(F.col("toxic") == label).orderBy(order, "id").limit(SAMPLE_TEXTS) for label in (0, 1)]
+    # Only the chosen texts leave their tasks, and the list of the chosen is bounded.
+    known = texts.where(F.length("text") <= SAMPLE_CHARS).join(F.broadcast(chosen[0].union(chosen[1])), "id")
+    rows = sorted(known.select("text", "toxic").collect())
     return Model([r.text for r in rows], [r.toxic for r in rows], seed=seed)
 
 
