@@ -42,10 +42,8 @@ def ratio(num: Column, den: Column) -> Column:
 
 def round_half_away(c: Column, digits: int = 0) -> Column:
     """Round to ``digits`` decimals, halves away from zero."""
-    scale = float(10**digits)
-    if digits == 0:
-        return F.round(c.cast("double"), 0)
-    return F.round(c.cast("double") * scale, 0) / scale
+    # As a decimal, 28.75 is a half even where its double lies just below.
+    return F.round(c.cast("decimal(38,10)"), digits).cast("double")
 
 
 def pct(num: Column, den: Column, digits: int) -> Column:

@@ -13,7 +13,7 @@ DEFAULT = "Default"
 FULLY_PAID = "Fully Paid"
 
 # Issue and payment months are written like 'Dec-2015'.
-MONTH_PATTERN = r"^[A-Z][a-z]{2}-[0-9]{4}$"
+MONTH_PATTERN = r"(?i)^(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)-[0-9]{4}\z"
 
 
 def parse_term(term: Column, lenient: bool = False) -> Column:

@@ -85,3 +85,20 @@ def scored(clean: DataFrame) -> DataFrame:
     """Clean loans with ``risk_points`` and ``risk_segment`` added in place."""
     points = bands.risk_points(C("grade"), C("fico_band"), C("dti_band"))
     return clean.withColumn("risk_points", points).withColumn("risk_segment", bands.risk_segment(C("risk_points")))
+
+
+def cleaning_failures(loans: DataFrame) -> DataFrame:
+    """One row per loan and column that cannot be parsed: id, record_ts, source, column_name, value, reason.
+
+    Looks at the loans that cleaning would keep; a null term is no failure.
+    """
+    digits = F.regexp_extract("term", r"([0-9]+)", 1)
+    term = F.when(digits == "", "no_digits").when(digits.isNotNull() & digits.try_cast("int").isNull(), "too_large")
+    month = F.when(parsing.parse_month(C("issue_d")).isNull(), "not_a_month")
+    checks = F.array(
+        F.struct(F.lit("term").alias("column_name"), C("term").alias("value"), term.alias("reason")),
+        F.struct(F.lit("issue_d").alias("column_name"), C("issue_d").alias("value"), month.alias("reason")),
+    )
+    kept = drop_incomplete(loans).where(C("id").isNotNull())
+    found = kept.select("id", "record_ts", "source", F.explode(checks).alias("f"))
+    return found.select("id", "record_ts", "source", "f.*").where(C("reason").isNotNull())

@@ -88,7 +88,8 @@ def first_k_per_group(
         .agg(F.min_by(F.struct("_bucket", "_before"), "_bucket").alias("_c"))
         .select(*groups, F.col("_c._bucket").alias("_cut"), F.col("_c._before").alias("_cut_before"))
     )
-    joined = with_bucket.join(cut, groups, "left")
+    # Only groups of k rows or more are in it, so it has a k-th of the rows at most, and rows stay where they are.
+    joined = with_bucket.join(F.broadcast(cut), groups, "left")
     below = joined.where(F.col("_cut").isNull() | (F.col("_bucket") < F.col("_cut")))
     edge = joined.where(F.col("_bucket") == F.col("_cut"))
     rank_w = Window.partitionBy(*groups).orderBy(*order_cols)

@@ -121,13 +121,25 @@ def default_timing(clean_with_payments: DataFrame) -> DataFrame:
     )
 
 
+def yearly_rate(worth: Column, low: Column, high: Column, value) -> Column:
+    """The log rate between two bounds at which ``value(rate)``, which falls as the rate rises, equals ``worth``."""
+    def halve(at: Column, _: Column) -> Column:
+        middle = (at["low"] + at["high"]) / 2
+        above = value(middle) > worth
+        return F.struct(
+            F.when(above, middle).otherwise(at["low"]).alias("low"), F.when(above, at["high"]).otherwise(middle).alias("high")
+        )
+
+    ends = F.struct(low.cast("double").alias("low"), high.cast("double").alias("high"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(60)), ends, halve, lambda at: (at["low"] + at["high"]) / 2)
+
+
 def annualised_return_by_grade(clean_with_payments: DataFrame) -> DataFrame:
-    """Pooled annualised return of closed loans per grade.
+    """Yearly internal rate of return of closed loans per grade, all their receipts taken as level monthly payments.
 
-    received = principal + interest + late fees + recoveries; the pooled
-    multiple received / funded is annualised over the funding-weighted mean
-    months on book (at least one month):
-    annualised_return = (received / funded) ^ (12 / months) - 1.
+    A grade's receipts (principal, interest, late fees, recoveries) are spread evenly over
+    the funding-weighted mean of months on book, one at least; a 36-month loan at 10
+    percent that is paid in full gives 10.5 percent.
     """
     closed = clean_with_payments.where(C("is_closed") == 1).withColumn(
         "_months", F.greatest(months_on_book(C("issue_date"), C("last_pymnt_d")), F.lit(1))
@@ -139,7 +151,42 @@ def annualised_return_by_grade(clean_with_payments: DataFrame) -> DataFrame:
         exact_sum(received).alias("received"),
         ratio(exact_sum(C("funded_amnt") * C("_months")), exact_sum(F.when(C("_months").isNotNull(), C("funded_amnt")))).alias("avg_months"),
     )
-    multiple = ratio(C("received"), C("funded"))
-    return grouped.withColumn(
-        "annualised_return", F.when(multiple > 0, F.pow(multiple, F.lit(12.0) / C("avg_months")) - 1)
-    ).orderBy("grade")
+    months = F.sequence(F.lit(1), F.greatest(F.round("avg_months").cast("int"), F.lit(1)))
+    payment = C("received") / F.size(months)
+    present = lambda x: F.aggregate(months, F.lit(0.0), lambda total, m: total + payment * F.exp(-x * m / 12))
+    rate = yearly_rate(C("funded"), F.lit(-50.0), F.lit(50.0), present)
+    usable = (C("received") > 0) & (C("funded") > 0)
+    return grouped.withColumn("annualised_return", F.when(usable, F.exp(rate) - 1)).orderBy("grade")
+
+
+def loan_cash_returns(clean: DataFrame, payments: DataFrame) -> DataFrame:
+    """Yearly internal rate of return of each closed, funded loan from its funding and its dated payments.
+
+    Payments that are not above 0 or not later than the issue date are left out, and
+    copies of a payment count once.  A loan without any payment has returned -1.
+    """
+    loans = clean.where((C("is_closed") == 1) & (C("funded_amnt") > 0)).select("id", "grade", "funded_amnt", "issue_date")
+    paid = payments.where((C("amount") > 0) & C("paid_on").isNotNull()).select("id", "payment_no", "paid_on", "amount")
+    flow = F.struct(F.datediff("paid_on", "issue_date").alias("days"), C("amount").alias("amount"))
+    late = C("paid_on") > C("issue_date")
+    flows = (
+        loans.join(paid, "id", "left")
+        .groupBy("id", "grade", "funded_amnt")
+        .agg(F.collect_set(F.when(late, F.struct("payment_no", flow.alias("flow")))).alias("found"))
+        .select("id", "grade", "funded_amnt", F.sort_array(F.transform("found", lambda x: x["flow"])).alias("flows"))
+    )
+    summed = flows.withColumns(
+        {
+            "payments": F.size("flows").cast("long"),
+            "received": F.aggregate("flows", F.lit(0).cast("decimal(38,6)"), lambda t, x: (t + x["amount"].cast("decimal(20,6)")).cast("decimal(38,6)")).cast("double"),
+        }
+    )
+    present = lambda x: F.aggregate("flows", F.lit(0.0), lambda t, f: t + f["amount"] * F.exp(-x * f["days"] / 365))
+    # Had everything come on the first or the last day, the rate would be one of these.
+    growth, first, last = F.log(C("received") / C("funded_amnt")), C("flows")[0]["days"], F.element_at("flows", -1)["days"]
+    ends = growth * 365 / first, growth * 365 / last
+    rate = yearly_rate(C("funded_amnt"), F.least(*ends), F.greatest(*ends), present)
+    return summed.select(
+        "id", "grade", "funded_amnt", "payments", "received",
+        F.when(C("payments") == 0, F.lit(-1.0)).otherwise(F.exp(rate) - 1).alias("annual_return"),
+    )

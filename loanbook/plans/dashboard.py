@@ -280,6 +280,19 @@ def sliced_purpose_measures(scored: DataFrame, year: int = 2016, grade: str = "C
     ).orderBy("purpose")
 
 
+def grade_comparison_unsliced(scored: DataFrame, year: int = 2016, grade: str = "C") -> DataFrame:
+    """All grades of one year, the chosen one marked; only its own default rate heeds the grade slicer."""
+    slicers = {"issue_year": year, "grade": grade}
+    every = evaluate(scored, ["loans", "total_funded", "default_rate", "roi"], by=["grade"], slicers=slicers, ignore=["grade"])
+    chosen = evaluate(scored, ["default_rate"], by=["issue_year"], slicers=slicers).select(
+        F.lit(True).alias("_all"), C("default_rate").alias("selected_default_rate")
+    )
+    joined = every.withColumn("_all", F.lit(True)).join(F.broadcast(chosen), "_all", "left")
+    return joined.select(
+        "grade", (C("grade") == grade).alias("selected"), "loans", "total_funded", "default_rate", "roi", "selected_default_rate"
+    ).orderBy("grade")
+
+
 MEASURE_TABLE = (
     "loans", "total_funded", "interest_income", "avg_loan_amount", "closed_loans", "defaulted_loans",
     "default_rate", "net_profit", "closed_funded", "roi", "weighted_int_rate", "high_risk_share",

@@ -131,8 +131,7 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, data_dir, "star")
     for name, dim in dims.items():
         store.publish(dim, f"{base}/{name}")
-    stored = _publish_and_read(fact, f"{base}/fact_loans")
-    check_star(stored, src)
+    stored = _publish_and_read(fact, f"{base}/fact_loans", check=lambda written: check_star(written, src))
     return stored
 
 
@@ -191,9 +190,10 @@ def export_bi_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the stored scored fact.  Control totals are computed on what was
     written and stored beside the model.
     """
+    seen = tables.input_fingerprint(spark, data_dir, ("loan_records",))
     fact, dims = model_stage(spark, data_dir)
     model_dir = work_dir(spark, data_dir, "bi_model")
-    stored = _publish_and_read(fact, f"{model_dir}/fact_loans")
+    stored = _publish_and_read(fact, f"{model_dir}/fact_loans", info={"input": seen})
     for name, dim in dims.items():
         store.publish(dim, f"{model_dir}/{name}")
     store.publish(build_budget_monthly(stored), f"{model_dir}/budget_monthly")
@@ -204,9 +204,10 @@ def export_bi_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_model_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored scored fact, exporting the model first when none is stored yet."""
+    """The stored scored fact, exporting the model first unless that was done from the same delivered files."""
     table = work_dir(spark, data_dir, "bi_model", "fact_loans")
-    if store.current_version(spark, table) is None:
+    seen = tables.input_fingerprint(spark, data_dir, ("loan_records",))
+    if (store.commit_info(spark, table) or {}).get("input") != seen:
         return export_bi_model(spark, data_dir)
     return store.read_current(spark, table)
 
@@ -393,20 +394,49 @@ def extract_loan_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slim_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract_loan_columns(spark, data_dir).agg(F.count(F.lit(1)).alias("rows"))
+    return loan_files_ops.accepted_rows(_judged(spark, data_dir)).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def loan_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """A quick look at the first rows of the slim extract."""
-    return extract_loan_columns(spark, data_dir).limit(n)
+    return loan_files_ops.slim_extract(loan_files_ops.accepted_rows(_judged(spark, data_dir))).limit(n)
 
 
-def merge_loan_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered versions merged with accepted file rows into one current row per loan."""
-    accepted = loan_files_ops.accepted_rows(_judged(spark, data_dir))
+def merged_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered versions merged with accepted file rows that name a loan."""
+    accepted = loan_files_ops.accepted_rows(_judged(spark, data_dir)).where(C("id").isNotNull())
     return merge_versions(tables.loan_records(spark, data_dir), accepted)
 
 
+def merge_loan_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged loan table, stored whole, with the rejected lines and the names of the merged files beside it.
+
+    The table appears only once the other two are stored.  It depends on the set of
+    delivered rows alone, so a stopped merge is simply run again.
+    """
+    base = work_dir(spark, data_dir, "merged")
+    store.publish(loan_files_ops.quarantined_lines(_judged(spark, data_dir)), f"{base}/quarantine")
+    names = store.publish(tables.loan_files(spark, data_dir).select("file_name").distinct(), f"{base}/files")
+    return _publish_and_read(merged_loans(spark, data_dir), f"{base}/loans", info={"files": names})
+
+
+def cleaning_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged loans whose term or issue month cannot be parsed, with the reason, stored as a quarantine table."""
+    failures = clean_ops.cleaning_failures(merged_loans(spark, data_dir))
+    return _publish_and_read(failures, work_dir(spark, data_dir, "cleaning_failures"))
+
+
+def star_source_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the star tables and, as ``src``, their labelled loans for SQL in this session; returns ``src``."""
+    src, dims, fact = star_parts(spark, data_dir)
+    first = ["id", "loan_id", "issue_date"]
+    labels = ["grade", "sub_grade", "purpose", "addr_state", "home_ownership", "verification_status", "emp_length",
+              "income_band", "dti_band", "fico_band"]
+    middle = [c for c in src.columns if c not in (*first, *labels, "issue_year")]
+    tables.register_views({"src": src.select(*first, *middle, *labels), "fact_loans": fact, **dims})
+    return spark.sql("SELECT * FROM src")
+
+
 # ------------------------------------------------------ lending and risk
 
 
@@ -446,6 +476,15 @@ def annualised_return_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.annualised_return_by_grade(clean_stage(spark, data_dir, keep=("last_pymnt_d",)))
 
 
+def loan_cash_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly internal rate of return of every closed loan from its dated payments."""
+    return analytics.loan_cash_returns(clean_stage(spark, data_dir), tables.loan_payments(spark, data_dir))
+
+
+def grade_comparison_unsliced(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.grade_comparison_unsliced(scored_stage(spark, data_dir))
+
+
 def default_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the default model on closed loans up to the training year and compare it with the risk points."""
     closed = scored_stage(spark, data_dir).where(C("is_closed") == 1)
@@ -454,12 +493,9 @@ def default_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_probability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability of default of every open loan, from the latest saved model (trained if none)."""
-    model_dir = work_dir(spark, data_dir, "models", "default_model")
-    model = model_ops.load_latest(spark, model_dir)
-    if model is None:
-        closed = scored_stage(spark, data_dir).where(C("is_closed") == 1)
-        model, _ = model_ops.train(closed, model_dir)
+    """Probability of default of every open loan, from a model of the closed ones."""
+    closed = scored_stage(spark, data_dir).where(C("is_closed") == 1)
+    model, _ = model_ops.train(closed, work_dir(spark, data_dir, "models", "default_model"))
     open_loans = clean_stage(spark, data_dir).where(C("is_closed") == 0)
     return model_ops.default_probability(model, open_loans).select("id", "p_default")
 

@@ -34,9 +34,13 @@ def evaluate(
     measures: Sequence[str],
     by: Sequence[str] = (),
     slicers: Mapping[str, object] | None = None,
+    ignore: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per ``by`` group (or one row overall) with each measure as a column."""
-    sliced = _slice(loans, slicers or {})
+    """One row per ``by`` group (or one row overall) with each measure as a column.
+
+    Slicers on columns in ``ignore`` do not filter this result.
+    """
+    sliced = _slice(loans, {c: v for c, v in (slicers or {}).items() if c not in ignore})
     cols = measure_columns(*measures)
     if by:
         return sliced.groupBy(*by).agg(*cols)

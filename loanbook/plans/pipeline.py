@@ -11,21 +11,18 @@ stage used.  Data checks run on the stored tables and raise on failure.
 
 from __future__ import annotations
 
-import hashlib
-import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.functions.parsing import MONTH_PATTERN
+from loanbook.functions.parsing import parse_month
 from loanbook.operators import clean as clean_ops
 from loanbook.operators import quality, star
 from loanbook.operators.budget import budget_monthly
 from loanbook.operators.sampling import stratified_sample
 from loanbook.operators.upsert import merge_versions
 from loanbook.plans import reports
-from loanbook.session import FileSystem
 from loanbook.sources import loan_files, store, tables
 
 C = F.col
@@ -37,15 +34,6 @@ class DataCheckError(RuntimeError):
     """A stored stage failed a data check; the model must not be published as good."""
 
 
-def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Digest of the delivered tables' file listing (paths, sizes)."""
-    listing = []
-    for name in DELIVERED:
-        path = tables.table_path(data_dir, name)
-        listing.extend(sorted(FileSystem(spark, path).list_files(path)))
-    return hashlib.sha256(json.dumps(listing).encode()).hexdigest()[:16]
-
-
 class StageRunner:
     """Runs named stages whose outputs are committed tables under one folder."""
 
@@ -62,13 +50,13 @@ class StageRunner:
         info = store.commit_info(self.spark, self.path(name))
         return bool(info) and info.get("fingerprint") == self.fingerprint
 
-    def table(self, name: str, build: Callable[[], DataFrame], fmt: str = "parquet", **options) -> DataFrame:
-        """The stored output of a stage, building and committing it unless already done."""
+    def table(self, name: str, build: Callable[[], DataFrame], fmt: str = "parquet", check=None, **options) -> DataFrame:
+        """The stored output of a stage, building it, checking what was written and committing it unless already done."""
         if not self.done(name):
             df = build()
             if fmt == "csv":
                 df = df.coalesce(1)
-            store.publish(df, self.path(name), fmt=fmt, info={"fingerprint": self.fingerprint, "stage": name}, **options)
+            store.publish(df, self.path(name), fmt=fmt, info={"fingerprint": self.fingerprint, "stage": name}, check=check, **options)
             self.ran.append(name)
         return self.read(name, fmt, **options)
 
@@ -78,13 +66,13 @@ class StageRunner:
 
 def unparseable_term_or_month(rows: DataFrame) -> F.Column:
     bad_term = C("term").isNotNull() & ~C("term").rlike(r"\d")
-    bad_month = C("issue_d").isNotNull() & ~C("issue_d").rlike(MONTH_PATTERN)
+    bad_month = C("issue_d").isNotNull() & parse_month(C("issue_d")).isNull()
     return bad_term | bad_month
 
 
 def refresh_portfolio(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Run every stage and return the control totals of the stored scored fact."""
-    run = StageRunner(spark, out_dir, input_fingerprint(spark, data_dir))
+    run = StageRunner(spark, out_dir, tables.input_fingerprint(spark, data_dir, DELIVERED))
 
     judged = loan_files.judged_lines(tables.loan_files(spark, data_dir))
     run.table("landing/quarantine", lambda: loan_files.quarantined_lines(judged))
@@ -99,7 +87,7 @@ def refresh_portfolio(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     good_rows = rows.where(~unparseable_term_or_month(rows))
 
     merged = run.table("merged_loans", lambda: merge_versions(tables.loan_records(spark, data_dir), good_rows))
-    clean = run.table("clean_loans", lambda: clean_ops.clean_loans(merged.drop("source")))
+    clean = run.table("clean_loans", lambda: clean_ops.clean_loans(merged.drop("source")), check=check_clean)
 
     src = star.star_source(clean)
     dim_names = ("dim_date", "dim_grade", "dim_purpose", "dim_state", "dim_borrower")
@@ -111,10 +99,14 @@ def refresh_portfolio(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
         return built[name]
 
     dims = {name: run.table(f"star/{name}", lambda n=name: dimension(n)) for name in dim_names}
-    fact = run.table("star/fact_loans", lambda: star.fact_loans(src, dims))
+    fact = run.table("star/fact_loans", lambda: star.fact_loans(src, dims), check=lambda f: check_fact(clean, f, dims["dim_grade"]))
     run.table("scores", lambda: clean_ops.scored(clean).select("id", "loan_id", "risk_points", "risk_segment"))
 
-    scored_fact = run.table("bi_model/fact_loans", lambda: star.lean_scored_fact(fact, dims["dim_grade"], dims["dim_borrower"]))
+    scored_fact = run.table(
+        "bi_model/fact_loans",
+        lambda: star.lean_scored_fact(fact, dims["dim_grade"], dims["dim_borrower"]),
+        check=lambda f: check_sizes(clean, f),
+    )
     for name in dim_names:
         run.table(f"bi_model/{name}", lambda n=name: dims[n])
     run.table("bi_model/budget_monthly", lambda: budget_monthly(scored_fact))
@@ -126,21 +118,29 @@ def refresh_portfolio(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     run.table("reports/profit_by_grade", lambda: reports.profit_by_grade(clean), fmt="csv", **csv)
     run.table("reports/risk_segment_summary", lambda: reports.risk_segment_summary(scored_clean), fmt="csv", **csv)
 
-    check_model(clean, fact, dims["dim_grade"], scored_fact)
     return quality.control_totals(scored_fact)
 
 
-def check_model(clean: DataFrame, fact: DataFrame, dim_grade_df: DataFrame, scored_fact: DataFrame) -> None:
-    """Raise ``DataCheckError`` unless the stored star and model agree with the clean table."""
+def check_clean(clean: DataFrame) -> None:
+    """Raise ``DataCheckError`` when a loan is in the clean table twice."""
+    dupes = clean.agg((F.count(F.lit(1)) - F.count_distinct("id")).alias("d")).first().d
+    if dupes:
+        raise DataCheckError(f"{dupes} duplicate loan ids in the clean table")
+
+
+def check_sizes(clean: DataFrame, fact: DataFrame) -> None:
+    """Raise ``DataCheckError`` unless a fact has as many rows as there are clean loans."""
+    sizes = {r.table_name: r.rows for r in quality.table_sizes({"clean": clean, "fact": fact}).collect()}
+    if len(set(sizes.values())) != 1:
+        raise DataCheckError(f"row counts differ between clean loans and fact: {sizes}")
+
+
+def check_fact(clean: DataFrame, fact: DataFrame, dim_grade_df: DataFrame) -> None:
+    """Raise ``DataCheckError`` unless the star's fact agrees with the clean table."""
     orphans = quality.orphan_keys(fact).first().asDict()
     if any(orphans.values()):
         raise DataCheckError(f"fact rows without a dimension key: {orphans}")
-    sizes = {r.table_name: r.rows for r in quality.table_sizes({"clean": clean, "fact": fact, "scored": scored_fact}).collect()}
-    if len(set(sizes.values())) != 1:
-        raise DataCheckError(f"row counts differ between clean, fact and scored fact: {sizes}")
+    check_sizes(clean, fact)
     mismatched = quality.reconcile_star(clean, fact, dim_grade_df).where(~C("matches")).count()
     if mismatched:
         raise DataCheckError(f"{mismatched} grades differ between the star and the clean table")
-    dupes = clean.agg((F.count(F.lit(1)) - F.count_distinct("id")).alias("d")).first().d
-    if dupes:
-        raise DataCheckError(f"{dupes} duplicate loan ids in the clean table")

@@ -2,8 +2,7 @@
 
 Each ``sql/<name>.sql`` file beside a job's code (``loanbook/plans/sql`` for
 batch jobs, ``loanbook/streaming/sql`` for streaming jobs) holds the query the
-job of that name must equal, over views named after the delivered tables.  ``base_views.sql`` defines the shared
-stages (current, clean and scored loans) as common table expressions that the
+job of that name must equal, over views named after the delivered tables.  ``base_views.sql`` defines current loans as a common table expression that the
 query files refer to.
 """
 

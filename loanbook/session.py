@@ -91,6 +91,15 @@ class FileSystem:
             out.append((st.getPath().toString(), int(st.getLen())))
         return out
 
+    def file_states(self, path: str) -> list[tuple[str, int, int]]:
+        """(full path, size in bytes, modification time) of every file below ``path``, sorted."""
+        out = []
+        it = self._fs.listFiles(self._path(path), True)
+        while it.hasNext():
+            st = it.next()
+            out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+        return sorted(out)
+
     def read_text(self, path: str) -> str | None:
         if not self.exists(path):
             return None

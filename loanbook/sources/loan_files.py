@@ -22,9 +22,12 @@ from loanbook.schemas import FILE_FIELD_TYPES, FILE_FIELDS, SLIM_COLUMNS
 
 C = F.col
 
-# One CSV field after the line start or a comma: a quoted field that ends at a
-# comma or the line end, or else any run of non-comma characters.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# A whole quoted text; it never steps back, so its length does not matter.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+# One CSV field after a comma: a quoted field that ends at a comma or the line
+# end, or else any run of non-comma characters.  The line gets a comma in front,
+# so that no match is empty and an empty first field counts.
+FIELD_PATTERN = rf",({QUOTED}(?=,|\z)|[^,]*+)"
 
 BIGINT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -38,7 +41,7 @@ _BLOCK_SHIFT = 10  # first-k selection counts lines in blocks of 1,024
 
 def raw_fields(line: Column) -> Column:
     """The raw CSV fields of a line, quotes still in place."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(raw: Column) -> Column:
@@ -58,7 +61,7 @@ def well_quoted(line: Column) -> Column:
     """False when some field opens a quote that is not a complete quoted field."""
     bad = F.exists(
         raw_fields(line),
-        lambda f: f.startswith('"') & ~(f.rlike(r'^"(?:[^"]|"")*"$')),
+        lambda f: f.startswith('"') & ~f.rlike(rf"^{QUOTED}\z"),
     )
     return ~bad
 

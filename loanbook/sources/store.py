@@ -10,6 +10,7 @@ way leaves the previous version in place.  Nothing is ever deleted.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -52,9 +53,13 @@ def publish(
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
     info: dict | None = None,
+    check: Callable[[DataFrame], None] | None = None,
     **options,
 ) -> str:
-    """Write ``df`` as a new version of the table and commit it; returns the version path."""
+    """Write ``df`` as a new version of the table and commit it; returns the version path.
+
+    ``check`` gets what was written and raises to leave the previous version current.
+    """
     spark = df.sparkSession
     version = new_version_name()
     path = f"{table_dir}/{version}"
@@ -62,6 +67,8 @@ def publish(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    if check:
+        check(spark.read.format(fmt).options(**options).load(path))
     fs = FileSystem(spark, table_dir)
     fs.create_marker(f"{table_dir}/{COMMITS}/{version}", json.dumps(info or {}, sort_keys=True))
     return path

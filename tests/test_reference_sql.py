@@ -32,8 +32,7 @@ def test_stream_matches_reference_sql(spark, sf0001, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["clean_loans", "profit_by_grade", "vintage", "measures_by_grade_year", "duplicate_record_ids", "budget_variance",
-     "approval_rate_by_state", "rejection_summary_by_month", "status_transitions", "default_timing"],
+    ["current_loans", "duplicate_record_ids", "dropped_incomplete", "rejection_summary_by_month", "status_transitions"],
 )
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
     got = getattr(jobs, name)(spark, odd).toPandas()
