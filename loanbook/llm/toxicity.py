@@ -251,7 +251,7 @@ class Model:
             first = first + (np.cumsum(lengths) - lengths)[text]
             logits = self._logits(self.evidence.inputs(list(place)), np.concatenate(index), first, length)
             np.maximum.at(most, text, logits)
-        return _sigmoid(most)
+        return np.where(np.isfinite(most), _sigmoid(most), 0.0)
 
 
 def trained(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, toxic_col: str, seed: int = 1) -> Model:
