@@ -44,13 +44,16 @@ def passages(messages: DataFrame) -> DataFrame:
 def roots(replies: DataFrame) -> DataFrame:
     """(id, root, depth) of every message of (id, parent); a message without a parent is its own root at depth 0."""
     steps = stored(replies.select("id", F.coalesce("parent", "id").alias("root"), F.col("parent").isNotNull().cast("long").alias("depth")))
-    while True:
-        up = steps.select(F.col("id").alias("root"), F.col("root").alias("above"), F.col("depth").alias("more"))
-        further = steps.join(up, "root").select("id", F.col("above").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), "more")
-        further = stored(further)
-        steps = further.drop("more")
-        if further.where("more > 0").isEmpty():
-            return steps
+    found, moving = steps.where("depth = 0"), steps.where("depth > 0")
+    while not moving.isEmpty():
+        # Each message takes over how far the one it points at has come; it is done once that one is a root.
+        up = found.union(moving).select(F.col("id").alias("root"), F.col("root").alias("above"), F.col("depth").alias("more"))
+        further = stored(
+            moving.join(up, "root").select("id", F.col("above").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), "more")
+        )
+        found = found.union(further.where("more = 0").drop("more"))
+        moving = further.where("more > 0").drop("more")
+    return found
 
 
 def conversations(
