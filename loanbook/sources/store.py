@@ -102,19 +102,9 @@ def commit_version(spark: SparkSession, version_path: str, info: dict | None = N
     FileSystem(spark, table_dir).create_marker(f"{table_dir}/{COMMITS}/{version}", json.dumps(info or {}, sort_keys=True))
 
 
-def all_commits(spark: SparkSession, table_dir: str) -> list[tuple[str, dict]]:
-    """(version path, commit info) of every committed version, oldest first."""
-    fs = FileSystem(spark, table_dir)
-    out = []
-    for version in committed_versions(spark, table_dir):
-        text = fs.read_text(f"{table_dir}/{COMMITS}/{version}")
-        out.append((f"{table_dir}/{version}", json.loads(text) if text else {}))
-    return out
-
-
 def read_all(spark: SparkSession, table_dir: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Union of every committed version of an append-only table (empty when none)."""
-    paths = [p for p, _ in all_commits(spark, table_dir)]
+    paths = [f"{table_dir}/{version}" for version in committed_versions(spark, table_dir)]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.format(fmt).schema(schema).load(paths)

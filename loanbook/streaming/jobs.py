@@ -1,149 +1,184 @@
-"""Streaming jobs over a data folder: land the delivered tables as arriving files, stream them, read the result.
-
-``run_*`` functions start (or resume) a streaming query over a landing folder
-with a checkpoint folder; run again with the same folders, a query picks up
-only what arrived since.  The ``(spark, data_dir)`` jobs land the folder's
-tables into a fresh run folder under the shared folder, drain the stream with
-an ``availableNow`` trigger one file per micro-batch, and return the
-maintained result.
+"""Streaming jobs over delivered loan versions and loan files.
+
+``keep_loans`` and ``ingest_files`` apply what has arrived in a folder since their last
+call with the same run folder, and stop.  The ``(spark, data_dir)`` jobs stream a data
+folder's own table into a new run folder and return the maintained result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.schemas import struct
+from loanbook.functions.parsing import parse_month
+from loanbook.operators import budget, quality
+from loanbook.operators.clean import REQUIRED, drop_incomplete
+from loanbook.schemas import LOAN_RECORD_COLUMNS
 from loanbook.session import new_version_name, work_dir
 from loanbook.sources import loan_files, store, tables
-from loanbook.streaming import sinks
-from loanbook.streaming.versions import land_records, read_versions, version_changes
+from loanbook.streaming.upkeep import apply_batch, current_or_none, merged
 
 C = F.col
 
-LANDING_FILES = 4
 
-FILE_LINES_SCHEMA = struct("file_name string, line_no bigint, line string")
+def _drain(spark: SparkSession, path: str, sink: Callable[[DataFrame, int], None], progress_dir: str) -> None:
+    """Hand the files that have arrived under ``path`` since the last run to ``sink`` as one micro-batch."""
+    # Streams take a path as a folder; a pattern may match a folder or a single file.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    stream = spark.readStream.schema(spark.read.parquet(path).schema).parquet(pattern)
+    query = stream.writeStream.foreachBatch(sink).option("checkpointLocation", progress_dir).trigger(availableNow=True)
+    query.start().awaitTermination()
+
+
+def _new_run(spark: SparkSession, data_dir: str, name: str) -> str:
+    return work_dir(spark, data_dir, "streams", name, new_version_name())
+
+
+# ------------------------------------------------------------------ loan versions
 
 
-def _drain(stream_df: DataFrame, sink, checkpoint_dir: str, state_partitions: int | None = None) -> None:
-    """Run a query until the landed input is consumed.
+def keep_loans(
+    spark: SparkSession, path: str, run_dir: str, columns: Sequence[str] = LOAN_RECORD_COLUMNS
+) -> DataFrame:
+    """The loans table of ``run_dir``, brought up to date with the loan versions under ``path``.
 
-    The number of state partitions is fixed when a query first starts (and kept
-    in its checkpoint); it defaults to the cluster's parallelism rather than the
-    session's shuffle setting.
+    It has the latest version's ``columns``, which include id and record_ts, and the ``times`` of all versions.
     """
-    spark = stream_df.sparkSession
-    parts = state_partitions or spark.sparkContext.defaultParallelism
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
-    try:
-        query = (
-            stream_df.writeStream.outputMode("update")
-            .foreachBatch(sink)
-            .option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True)
-            .start()
-        )
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-    query.awaitTermination()
+    table = f"{run_dir}/loans"
 
+    def sink(arrived: DataFrame, batch: int) -> None:
+        session = arrived.sparkSession
+        apply_batch(session, batch, {table: merged(current_or_none(session, table), arrived.select(*columns))})
 
-def run_version_stream(spark: SparkSession, landing_dir: str, run_dir: str, sink_factory, table: str) -> str:
-    """Start or resume the change-record stream over ``landing_dir`` into one sink; returns the table folder."""
-    table_dir = f"{run_dir}/{table}"
-    changes = version_changes(read_versions(spark, landing_dir))
-    _drain(changes, sink_factory(table_dir), f"{run_dir}/checkpoints/{table}")
-    return table_dir
+    _drain(spark, path, sink, f"{run_dir}/progress")
+    return store.read_current(spark, table)
 
 
-def _fresh_run(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    run_dir = work_dir(spark, data_dir, "streams", name, new_version_name())
-    landing = land_records(tables.loan_records(spark, data_dir), f"{run_dir}/landing", LANDING_FILES)
-    return run_dir, landing
+def _streamed_loans(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]) -> DataFrame:
+    return keep_loans(spark, tables.table_path(data_dir, "loan_records"), _new_run(spark, data_dir, name), columns)
 
 
 def stream_current_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    run_dir, landing = _fresh_run(spark, data_dir, "current_loans")
-    table = run_version_stream(spark, landing, run_dir, sinks.current_delta_sink, "current_loans")
-    return sinks.maintained_current(spark, table)
+    """The latest version of every loan and how many it has had."""
+    loans = _streamed_loans(spark, data_dir, "current_loans", LOAN_RECORD_COLUMNS)
+    return loans.select(*LOAN_RECORD_COLUMNS, F.size("times").alias("versions"))
 
 
 def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    run_dir, landing = _fresh_run(spark, data_dir, "status_counts")
-    table = run_version_stream(spark, landing, run_dir, sinks.status_counts_sink, "status_counts")
-    return sinks.status_counts(spark, table)
+    """Loans per status, each under that of its latest version."""
+    return quality.loan_status_counts(_streamed_loans(spark, data_dir, "status_counts", ["id", "record_ts", "loan_status"]))
 
 
 def stream_monthly_funding(spark: SparkSession, data_dir: str) -> DataFrame:
-    run_dir, landing = _fresh_run(spark, data_dir, "monthly_funding")
-    table = run_version_stream(spark, landing, run_dir, sinks.funding_sink, "monthly_funding")
-    return sinks.monthly_funding(spark, table)
+    """Funding per issue month, each loan counted once by its latest version."""
+    columns = ["id", "record_ts", "funded_amnt", *REQUIRED]
+    loans = drop_incomplete(_streamed_loans(spark, data_dir, "monthly_funding", columns))
+    dated = loans.withColumn("issue_date", parse_month(C("issue_d"))).where("issue_date IS NOT NULL")
+    return budget.monthly_funded(dated).orderBy("month_start")
+
+
+def arrivals_by_day(loans: DataFrame) -> DataFrame:
+    """(day, versions, new_loans, updates) by the day on which each version was recorded, however late it came."""
+    versions = loans.select(F.explode("times").alias("at"), F.array_min("times").alias("first")).where("at IS NOT NULL")
+    days = versions.groupBy(F.to_date("at").alias("day")).agg(
+        F.count("*").alias("versions"), F.count_if(C("at") == C("first")).alias("new_loans")
+    )
+    return days.withColumn("updates", C("versions") - C("new_loans")).orderBy("day")
 
 
 def record_arrivals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    run_dir, landing = _fresh_run(spark, data_dir, "arrivals")
-    table = run_version_stream(spark, landing, run_dir, sinks.arrivals_sink, "arrivals")
-    return sinks.arrivals_by_day(spark, table)
+    """New loans and updates per day of record time."""
+    return arrivals_by_day(_streamed_loans(spark, data_dir, "arrivals", ["id", "record_ts"]))
 
 
-# ------------------------------------------------------------------ file ingest
+# ------------------------------------------------------------------ a stop inside a micro-batch
 
 
-def ingest_sink(run_dir: str):
-    """foreachBatch function: judge the lines of newly seen files, append typed rows and quarantine.
+class Stopped(Exception):
+    """Ends a run between writing a micro-batch and committing it."""
 
-    The names of ingested files are kept in the commits of the typed table;
-    lines of a file already ingested are ignored, so each file applies once.
-    """
-    typed_dir, quarantine_dir = f"{run_dir}/loan_rows", f"{run_dir}/quarantine"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        commits = store.all_commits(spark, typed_dir)
-        if any(info.get("batch") == batch_id for _, info in commits):
-            return
-        seen = {f for _, info in commits for f in info.get("files", [])}
-        fresh = batch.where(~C("file_name").isin(list(seen))) if seen else batch
-        names = sorted(r.file_name for r in fresh.select("file_name").distinct().collect())
-        if not names:
-            return
-        judged = loan_files.judged_lines(fresh).cache()
-        info = {"batch": batch_id, "files": names}
-        store.publish(loan_files.quarantined_lines(judged), quarantine_dir, info=info)
-        store.publish(loan_files.accepted_rows(judged), typed_dir, info=info)
-        judged.unpersist()
 
-    return write
+def _stop() -> None:
+    raise Stopped
 
 
-def run_file_ingest(spark: SparkSession, landing_dir: str, run_dir: str) -> tuple[str, str]:
-    stream = spark.readStream.schema(FILE_LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing_dir)
-    query = (
-        stream.writeStream.foreachBatch(ingest_sink(run_dir))
-        .option("checkpointLocation", f"{run_dir}/checkpoints/ingest")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return f"{run_dir}/loan_rows", f"{run_dir}/quarantine"
+def stream_restart_midbatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(phase, loan_status, loans, delivered): what readers see after a stop inside a micro-batch, and after the restart.
 
+    Versions recorded before 2017, in 2017 and later arrive as three micro-batches, which
+    feed the current loans and a log of all delivered rows.  The run stops in the second
+    one, with its output written but not committed.
+    """
+    run_dir = _new_run(spark, data_dir, "restart")
+    landing, loans, log = (f"{run_dir}/{name}" for name in ("landing", "loans", "log"))
+    records = tables.loan_records(spark, data_dir).select("id", "record_ts", "loan_status")
+    part = F.when(C("record_ts") < "2017-01-01", 0).when(C("record_ts") < "2018-01-01", 1).otherwise(2)
+
+    def deliver(number: int) -> None:
+        records.where(part == number).write.mode("append").parquet(landing)
+
+    def run(before_commit: Callable[[], None] | None = None) -> None:
+        def sink(arrived: DataFrame, batch: int) -> None:
+            session = arrived.sparkSession
+            rows = {log: arrived, loans: merged(current_or_none(session, loans), arrived)}
+            apply_batch(session, batch, rows, before_commit)
+
+        _drain(spark, landing, sink, f"{run_dir}/progress")
+
+    def seen(phase: str) -> DataFrame:
+        current = store.read_current(spark, loans).select("loan_status", F.lit(1).alias("loans"), F.lit(0).alias("delivered"))
+        delivered = store.read_all(spark, log, records.schema).select("loan_status", F.lit(0), F.lit(1))
+        counts = current.union(delivered).groupBy("loan_status").agg(F.sum("loans").alias("loans"), F.sum("delivered").alias("delivered"))
+        return counts.select(F.lit(phase).alias("phase"), "loan_status", "loans", "delivered")
+
+    deliver(0)
+    run()
+    deliver(1)
+    try:
+        run(before_commit=_stop)
+    except StreamingQueryException as stop:
+        if Stopped.__name__ not in str(stop):
+            raise
+    stopped = seen("stopped")
+    run()
+    deliver(2)
+    run()
+    return stopped.union(seen("restarted"))
 
-def land_files(files: DataFrame, landing_dir: str) -> str:
-    """Write delivered lines as one Parquet file per delivered file."""
-    files.repartition(C("file_name")).write.mode("errorifexists").parquet(landing_dir)
-    return landing_dir
 
+# ------------------------------------------------------------------ file ingest
 
-def ingested_rows(spark: SparkSession, typed_dir: str) -> DataFrame:
-    schema = loan_files.accepted_rows(loan_files.judged_lines(spark.createDataFrame([], FILE_LINES_SCHEMA))).schema
-    return store.read_all(spark, typed_dir, schema)
 
+def ingest_files(spark: SparkSession, path: str, run_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(typed rows, quarantined lines) of all files delivered under ``path`` so far; a file that comes again adds nothing.
 
-def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    run_dir = work_dir(spark, data_dir, "streams", "file_ingest", new_version_name())
-    landing = land_files(tables.loan_files(spark, data_dir), f"{run_dir}/landing")
-    typed_dir, _ = run_file_ingest(spark, landing, run_dir)
-    return ingested_rows(spark, typed_dir)
+    Lines of one file must arrive together.
+    """
+    files, rows, bad = (f"{run_dir}/{name}" for name in ("files", "loan_rows", "quarantine"))
+
+    def sink(arrived: DataFrame, batch: int) -> None:
+        session = arrived.sparkSession
+        names = arrived.select("file_name").distinct().withColumn("batch", F.lit(batch).cast("long"))
+        known = current_or_none(session, files)
+        if known is not None:
+            names = known.union(names.join(known, "file_name", "left_anti"))
+        apply_batch(session, batch, {files: names})
+        # A replayed batch finds its own files in the list; only those of earlier ones are old.
+        old = store.read_current(session, files).where(C("batch") < batch)
+        judged = loan_files.judged_lines(arrived.join(old, "file_name", "left_anti")).persist()
+        apply_batch(session, batch, {bad: loan_files.quarantined_lines(judged), rows: loan_files.accepted_rows(judged)})
+        judged.unpersist()
+
+    _drain(spark, path, sink, f"{run_dir}/progress")
+    judged = loan_files.judged_lines(spark.read.parquet(path))
+    kinds = loan_files.accepted_rows(judged).schema, loan_files.quarantined_lines(judged).schema
+    return store.read_all(spark, rows, kinds[0]), store.read_all(spark, bad, kinds[1])
 
+
+def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of all delivered loan files."""
+    path = tables.table_path(data_dir, "loan_files")
+    return ingest_files(spark, path, _new_run(spark, data_dir, "file_ingest"))[0]

@@ -1,24 +1,35 @@
-"""Streaming jobs end equal to their batch counterparts, also across a restart and a replayed batch."""
+"""Streaming jobs end equal to their batch counterparts, also across restarts and stops inside a batch."""
 
 from __future__ import annotations
 
 import tempfile
 
+import pytest
 from oracle import assert_same_rows
 from pyspark.sql import functions as F
 
 from loanbook.plans import jobs
-from loanbook.sources import tables
+from loanbook.sources import loan_files, store, tables
 from loanbook.streaming import jobs as stream_jobs
-from loanbook.streaming import sinks
-from loanbook.streaming.versions import land_records
+from loanbook.streaming import upkeep
 
 
-def test_stream_results_equal_batch(spark, sf0001):
-    assert_same_rows(stream_jobs.stream_current_loans(spark, sf0001).toPandas(), jobs.current_stage(spark, sf0001).toPandas())
-    assert_same_rows(stream_jobs.stream_status_counts(spark, sf0001).toPandas(), jobs.loan_status_counts(spark, sf0001).toPandas())
-    assert_same_rows(stream_jobs.stream_monthly_funding(spark, sf0001).toPandas(), jobs.monthly_funded(spark, sf0001).toPandas())
-    assert_same_rows(stream_jobs.stream_file_ingest(spark, sf0001).toPandas(), jobs.parse_loan_files(spark, sf0001).toPandas())
+def same(got, want):
+    assert_same_rows(got.toPandas(), want.toPandas())
+
+
+@pytest.fixture
+def run_dir():
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_stream_results_equal_batch(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    same(stream_jobs.stream_current_loans(spark, data), jobs.current_stage(spark, data))
+    same(stream_jobs.stream_status_counts(spark, data), jobs.loan_status_counts(spark, data))
+    same(stream_jobs.stream_monthly_funding(spark, data), jobs.monthly_funded(spark, data))
+    same(stream_jobs.stream_file_ingest(spark, data), jobs.parse_loan_files(spark, data))
 
 
 def test_arrivals_count_versions_and_first_sightings(spark, sf0001):
@@ -30,23 +41,53 @@ def test_arrivals_count_versions_and_first_sightings(spark, sf0001):
     assert dict(zip(got.day, got.versions)) == versions.to_dict()
     assert dict(zip(got.day, got.new_loans)) == first.reindex(versions.index, fill_value=0).to_dict()
     assert (got.updates == got.versions - got.new_loans).all()
+    assert list(got.day) == sorted(got.day)
 
 
-def test_restart_and_replay_do_not_double_count(spark, sf0001):
-    run_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+def test_restart_picks_up_late_and_repeated_versions(spark, sf0001, run_dir):
     records = tables.loan_records(spark, sf0001)
-    halves = records.randomSplit([0.5, 0.5], seed=11)
     landing = f"{run_dir}/landing"
-    land_records(halves[0], landing, 2)
-    table = stream_jobs.run_version_stream(spark, landing, run_dir, sinks.status_counts_sink, "counts")
-    halves[1].repartition(2).write.mode("append").parquet(landing)
-    stream_jobs.run_version_stream(spark, landing, run_dir, sinks.status_counts_sink, "counts")
-    want = jobs.loan_status_counts(spark, sf0001).toPandas()
-    assert_same_rows(sinks.status_counts(spark, table).toPandas(), want)
-    # Replaying the last applied batch changes nothing.
-    last = sinks.last_batch(spark, table)
-    fake = spark.createDataFrame([(1, '{"loan_status": "Current"}', None, 1, "0", None, 0)],
-                                 "id long, row string, prev_row string, versions int, new_ts string, prev_earliest_us long, earliest_us long")
-    sinks.status_counts_sink(table)(fake, last)
-    assert_same_rows(sinks.status_counts(spark, table).toPandas(), want)
-    assert records.where(F.col("id").isNull()).count() == 0
+    late, early = records.randomSplit([0.5, 0.5], seed=11)
+    for part in (early, late, early):
+        part.write.mode("append").parquet(landing)
+        loans = stream_jobs.keep_loans(spark, landing, run_dir)
+    same(loans.withColumn("versions", F.size("times")).drop("times"), jobs.current_stage(spark, sf0001))
+
+
+def test_a_replayed_batch_changes_nothing(spark, run_dir):
+    table = f"{run_dir}/t"
+    upkeep.apply_batch(spark, 3, {table: spark.range(2)})
+    upkeep.apply_batch(spark, 3, {table: spark.range(5)})
+    assert store.read_current(spark, table).count() == 2
+
+
+def test_stop_between_write_and_commit_shows_and_loses_nothing(spark, sf0001):
+    got = stream_jobs.stream_restart_midbatch(spark, sf0001).toPandas()
+    records = tables.loan_records(spark, sf0001)
+    first = records.where("record_ts < '2017-01-01'")
+    for phase, rows in (("stopped", first), ("restarted", records)):
+        part = got[got.phase == phase]
+        assert part.delivered.sum() == rows.count()
+        assert part.loans.sum() == rows.select("id").distinct().count()
+
+
+def test_ingest_stopped_between_its_tables_applies_each_file_once(spark, sf0001, run_dir, monkeypatch):
+    landing, files = f"{run_dir}/landing", tables.loan_files(spark, sf0001)
+    files.write.parquet(landing)
+    commit, commits = store.commit_version, []
+
+    def failing(session, path, info=None):
+        commits.append(path)
+        if len(commits) == 3:  # the list of files and the quarantined lines are committed, the typed rows are not
+            raise OSError("made up for the test")
+        commit(session, path, info)
+
+    monkeypatch.setattr(store, "commit_version", failing)
+    with pytest.raises(Exception, match="made up"):
+        stream_jobs.ingest_files(spark, landing, run_dir)
+    stream_jobs.ingest_files(spark, landing, run_dir)
+    files.write.mode("append").parquet(landing)
+    rows, bad = stream_jobs.ingest_files(spark, landing, run_dir)
+    want = loan_files.parse_loan_lines(files)
+    same(rows, want[0])
+    same(bad, want[1])
