@@ -116,7 +116,7 @@ def table_sizes(tables: dict[str, DataFrame]) -> DataFrame:
 def reconcile_star(clean: DataFrame, fact: DataFrame, dim_grade_df: DataFrame) -> DataFrame:
     """Default percent by grade through the star against the flat table; every row should match."""
     flat = default_rate_by_grade(clean).select("grade", C("default_pct").alias("clean_pct"))
-    star_rows = fact.join(F.broadcast(dim_grade_df.select("grade_key", "grade")), "grade_key", "inner")
+    star_rows = fact.join(dim_grade_df.select("grade_key", "grade"), "grade_key")
     star = default_rate_by_grade(star_rows).select("grade", C("default_pct").alias("star_pct"))
     joined = flat.join(star, "grade", "full")
     return joined.select(
