@@ -190,3 +190,20 @@ def loan_cash_returns(clean: DataFrame, payments: DataFrame) -> DataFrame:
         "id", "grade", "funded_amnt", "payments", "received",
         F.when(C("payments") == 0, F.lit(-1.0)).otherwise(F.exp(rate) - 1).alias("annual_return"),
     )
+
+
+def reconcile_payments(current: DataFrame, payments: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """(id, book_total, ledger_total, difference, reason) of loans whose payments do not add up to their recorded total.
+
+    Copies of a payment (same id and payment_no) count once.  ``reason`` is ``unknown_loan``
+    for payments without a loan, ``no_total`` for a loan without a recorded total, else ``amount``.
+    """
+    ledger = payments.groupBy("id", "payment_no").agg(F.max("amount").alias("amount")).groupBy("id").agg(
+        exact_sum("amount").alias("paid")
+    )
+    book = current.select("id", C("total_pymnt").alias("book_total"), F.lit(True).alias("known"))
+    both = book.join(ledger, "id", "full").withColumn("ledger_total", F.coalesce("paid", F.lit(0.0)))
+    both = both.withColumn("difference", C("ledger_total") - C("book_total"))
+    reason = F.when(C("known").isNull(), "unknown_loan").when(C("book_total").isNull(), "no_total").otherwise("amount")
+    off = both.where(C("book_total").isNull() | (F.abs("difference") > tolerance))
+    return off.select("id", "book_total", "ledger_total", "difference", reason.alias("reason"))

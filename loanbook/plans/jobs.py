@@ -481,6 +481,11 @@ def loan_cash_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.loan_cash_returns(clean_stage(spark, data_dir), tables.loan_payments(spark, data_dir))
 
 
+def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans whose payments do not add up to what the loan book says was paid."""
+    return analytics.reconcile_payments(current_stage(spark, data_dir), tables.loan_payments(spark, data_dir))
+
+
 def grade_comparison_unsliced(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.grade_comparison_unsliced(scored_stage(spark, data_dir))
 

@@ -73,3 +73,12 @@ def test_default_model_beats_rule_and_is_calibrated(spark, sf001):
     open_loans = jobs.clean_stage(spark, sf001).where(F.col("is_closed") == 0)
     probs = model_ops.default_probability(model, open_loans).select("p_default")
     assert probs.where(F.col("p_default").isNull() | (F.col("p_default") < 0) | (F.col("p_default") > 1)).count() == 0
+
+
+def test_payments_are_reconciled_with_recorded_totals(spark):
+    book = spark.createDataFrame([(1, 30.0), (2, 30.0), (3, None), (4, 5.0), (6, 0.0)], "id long, total_pymnt double")
+    paid = [(1, 1, 10.0), (1, 2, 20.0), (1, 2, 20.0), (2, 1, 29.99), (3, 1, 7.0), (5, 1, None), (5, 2, 1.0)]
+    payments = spark.createDataFrame(paid, "id long, payment_no long, amount double")
+    got = {r.id: r[1:] for r in analytics.reconcile_payments(book, payments).collect()}
+    assert got.pop(2) == (30.0, 29.99, pytest.approx(-0.01), "amount")
+    assert got == {3: (None, 7.0, None, "no_total"), 4: (5.0, 0.0, -5.0, "amount"), 5: (None, 1.0, None, "unknown_loan")}
