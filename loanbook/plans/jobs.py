@@ -22,7 +22,7 @@ from loanbook.operators.budget import monthly_funded as build_monthly_funded
 from loanbook.operators.sampling import stratified_sample as draw_sample
 from loanbook.operators.upsert import current_loans as collapse_versions
 from loanbook.operators.upsert import merge_versions
-from loanbook.plans import analytics, dashboard, lending, reports
+from loanbook.plans import analytics, dashboard, lending, monitoring, reports
 from loanbook.plans import model as model_ops
 from loanbook.session import work_dir
 from loanbook.sources import loan_files as loan_files_ops
@@ -486,6 +486,42 @@ def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.reconcile_payments(current_stage(spark, data_dir), tables.loan_payments(spark, data_dir))
 
 
+def default_cohort_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative default curve of every issue year, fair to years with loans still running."""
+    return monitoring.default_cohort_curves(clean_stage(spark, data_dir, keep=("last_pymnt_d",)))
+
+
+def default_rate_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the 2015-2016 default rate changed by another mix of borrowers or by worse outcomes among like ones."""
+    return monitoring.default_rate_drivers(clean_stage(spark, data_dir))
+
+
+def missed_payment_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often borrowers who have missed bills miss the next one too, per month."""
+    return monitoring.missed_payment_roll_rates(tables.loan_payments(spark, data_dir))
+
+
+def vintage_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate of every issue year as known at the end of every month."""
+    return monitoring.vintage_monitor(tables.loan_records(spark, data_dir))
+
+
+def retire_table_versions(
+    spark: SparkSession, data_dir: str, until: tuple[str | None, ...] = ("2017-01-01", "2018-01-01", None), keep: int = 2
+) -> DataFrame:
+    """Store the clean loans as known at several dates, retire old versions, and tell which can still be read."""
+    records, table = tables.loan_records(spark, data_dir), work_dir(spark, data_dir, "clean_loans_by_date")
+    paths = []
+    for end in until:
+        known = records.where(C("record_ts") < F.lit(end).cast("timestamp")) if end else records
+        paths.append(store.publish(clean_ops.clean_loans(collapse_versions(known)), table))
+    loans = [spark.read.parquet(path).count() for path in paths]
+    store.retire_versions(spark, table, keep)
+    left = {f"{table}/{version}" for version in store.committed_versions(spark, table)}
+    rows = [(i, n, path in left) for i, (path, n) in enumerate(zip(paths, loans), start=1)]
+    return spark.createDataFrame(rows, "version int, loans long, readable boolean")
+
+
 def grade_comparison_unsliced(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.grade_comparison_unsliced(scored_stage(spark, data_dir))
 

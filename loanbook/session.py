@@ -115,10 +115,14 @@ class FileSystem:
         finally:
             stream.close()
 
+    def delete(self, path: str) -> None:
+        """Delete a file or folder that the caller has made in this run."""
+        self._fs.delete(self._path(path), True)
+
     def create_marker(self, path: str, text: str) -> None:
         """Publish a small new file in one step: write it aside, then rename it in place.
 
-        The target must not exist yet; markers are never replaced or removed.
+        The target must not exist yet; markers are never replaced.
         """
         tmp = f"{path}.{uuid.uuid4().hex}.tmp"
         stream = self._fs.create(self._path(tmp), False)

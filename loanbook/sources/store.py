@@ -4,7 +4,8 @@ A table lives in a folder.  Each write goes to a fresh version sub-folder; only
 after Spark has committed every file does a small marker appear under
 ``_commits``.  Readers take the newest committed version, so a reader never
 sees half a table, a rerun replaces the table whole, and a run that stops part
-way leaves the previous version in place.  Nothing is ever deleted.
+way leaves the previous version in place.  Old versions stay until
+``retire_versions`` deletes those that the same run has written.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from loanbook.session import FileSystem, new_version_name
 
 COMMITS = "_commits"
 
+#: Version folders that this process has written, the only ones that it may delete.
+_written: set[str] = set()
+
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     fs = FileSystem(spark, table_dir)
@@ -67,6 +71,7 @@ def publish(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    _written.add(path)
     if check:
         check(spark.read.format(fmt).options(**options).load(path))
     fs = FileSystem(spark, table_dir)
@@ -91,6 +96,23 @@ def read_current(
     return reader.load(path)
 
 
+def retire_versions(spark: SparkSession, table_dir: str, keep: int = 2) -> list[str]:
+    """Delete all but the newest ``keep`` versions of a table; returns the deleted version folders.
+
+    The newest version always stays.  Versions that another run has written are left
+    alone, since its readers may still need them.  A version loses its commit before its
+    files, so that no new reader finds it half deleted.
+    """
+    old = [f"{table_dir}/{version}" for version in committed_versions(spark, table_dir)[: -max(keep, 1)]]
+    retired = [path for path in old if path in _written]
+    fs = FileSystem(spark, table_dir)
+    for path in retired:
+        fs.delete(f"{table_dir}/{COMMITS}/{path.rsplit('/', 1)[-1]}")
+        fs.delete(path)
+        _written.discard(path)
+    return retired
+
+
 def new_version_path(table_dir: str) -> str:
     """A fresh version folder for writers other than DataFrame writers (such as ML models)."""
     return f"{table_dir}/{new_version_name()}"
