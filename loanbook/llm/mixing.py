@@ -102,10 +102,12 @@ def mix(
     source_col: str = "source",
     lang_col: str = "lang",
     topic: Column | None = None,
+    rate_col: str | None = "keep_rate",
 ) -> DataFrame:
     """Rows of ``docs`` sampled so that their words have target shares of source, language and topic.
 
-    Adds ``keep_rate``, the chance that the row had.  A row's draw depends on its id, text
+    Adds ``rate_col``, the chance that the row had, in place of any column of that name;
+    None adds nothing.  All other columns stay as they are.  A row's draw depends on its id, text
     and ``seed`` only: repeated rows stay or go together, and a rerun keeps the same rows.
     Null values of a dimension count as an empty name; null and empty texts have no words
     but a cell's chance like others; an empty table gives an empty one.
@@ -118,14 +120,12 @@ def mix(
     }
     size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
     values, rates = mixing_rates(docs, dimensions, size, targets, flatten, keep)
-    marked = docs.withColumns({f"_{d}": F.coalesce(c.cast("string"), F.lit("")) for d, c in dimensions.items()})
     place = F.lit(0)
-    for name, index in zip(dimensions, values):
-        number = F.lit(index[REST])
-        for value, i in index.items():
-            number = F.when(F.col(f"_{name}") == value, i).otherwise(number)
-        place = place * len(index) + number
+    for value, index in zip(dimensions.values(), values):
+        numbers = F.create_map(*(F.lit(x) for item in index.items() for x in item))
+        number = F.try_element_at(numbers, F.coalesce(value.cast("string"), F.lit("")))
+        place = place * len(index) + F.coalesce(number, F.lit(index[REST]))
     rate = F.element_at(F.array(*map(F.lit, rates.ravel().tolist())), place + 1)
     draw = F.pmod(F.xxhash64(F.col(f"`{id_col}`").cast("string"), text, F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
-    kept = marked.withColumn("keep_rate", rate).where(draw < F.col("keep_rate"))
-    return kept.drop(*(f"_{d}" for d in dimensions))
+    kept = docs.where(draw < rate)
+    return kept.withColumn(rate_col, rate) if rate_col else kept

@@ -13,6 +13,7 @@ few links that hold its groups together, and equal fingerprints count once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain, combinations
 
 import numpy as np
@@ -194,14 +195,17 @@ def keep_one_of_each(
     Rows that share an id are one document, and one of them stays; rows without an id
     belong to no group and stay.
     """
-    named = near_duplicate_groups(docs.where(F.col(f"`{id_col}`").isNotNull()), id_col, text_col, shingle_words, max_bits)
+    key = F.col(f"`{id_col}`")
+    named = near_duplicate_groups(docs.where(key.isNotNull()), id_col, text_col, shingle_words, max_bits)
     kept = (
-        named.groupBy(F.col(f"`{id_col}`").alias("_kept"))
-        .agg(F.min("component_id").alias("_group"), F.count("*").alias("_copies"))
-        .where("_kept = _group")
-        .select("_kept", "_copies")
+        named.groupBy(key.alias("id"))
+        .agg(F.min("component_id").alias("first"), F.count("*").alias("copies"))
+        .where("id = first")
+        .select("id", "copies")
     )
-    found = docs.join(kept, F.col(f"`{id_col}`") == F.col("_kept"))
-    once = found.where("_copies = 1").select(docs.columns)
-    repeated = found.where("_copies > 1").select(docs.columns).dropDuplicates([id_col])
-    return once.unionByName(repeated).unionByName(docs.where(F.col(f"`{id_col}`").isNull()))
+    # Rows move as one column, so that theirs may have any names.
+    rows = docs.select(key.alias("id"), F.struct("*").alias("row"))
+    found = rows.join(kept, "id")
+    repeated = found.where("copies > 1").dropDuplicates(["id"])
+    parts = found.where("copies = 1"), repeated, rows.where("id IS NULL")
+    return reduce(DataFrame.union, (part.select("row") for part in parts)).select("row.*")

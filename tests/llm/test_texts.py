@@ -59,8 +59,9 @@ def test_near_duplicate_groups_match_all_pairs(docs, none):
             if (prints[a] ^ prints[b]).bit_count() <= 3:
                 root[a] = root[b] = min(root[a], root[b])
     assert {r.doc_id: (r.fingerprint % 2**64, r.component_id) for r in found} == {i: (prints[i], root[i]) for i in prints}
-    kept = simhash.keep_one_of_each(docs)
-    assert kept.columns == docs.columns
+    wide = docs.withColumnsRenamed({"label": "copies", "source": "a.b"})
+    kept = simhash.keep_one_of_each(wide)
+    assert kept.columns == wide.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root.values()))
 
 
@@ -120,6 +121,9 @@ def test_mixing_reaches_its_targets_and_keeps_rows_whole(spark, none):
     assert n == pytest.approx(1800, rel=0.1)
     assert kept.where("source = 'small'").count() / n == pytest.approx(0.5, abs=0.05)
     assert kept.where("lang = 'de'").count() / n == pytest.approx(0.5, abs=0.05)
+    wide = docs.withColumnsRenamed({"label": "_source", "id": "keep_rate"})
+    assert mixing.mix(wide, rate_col=None).columns == mixing.mix(wide).columns == wide.columns
+    assert mixing.mix(wide, rate_col=None).where("keep_rate = 0 and _source = ''").count() > 0
 
 
 def test_raking_fits_all_marginals():
