@@ -72,7 +72,7 @@ def mixing_rates(
     """
     names = list(dimensions)
     keyed = docs.select(*(F.coalesce(c.cast("string"), F.lit("")).alias(d) for d, c in dimensions.items()), tokens.alias("n"))
-    sums = keyed.groupBy(names).agg(F.sum("n").alias("n")).persist()
+    sums = cached = keyed.groupBy(names).agg(F.sum("n").alias("n")).persist()
     total = sums.agg(F.sum("n")).first()[0] or 1
     values = []
     for d in names:
@@ -82,6 +82,7 @@ def mixing_rates(
     cells = np.zeros([len(v) for v in values])
     for *key, n in sums.groupBy(names).agg(F.sum("n")).collect():
         cells[tuple(v[k] for v, k in zip(values, key))] += n
+    cached.unpersist()
     goals = []
     for axis, d in enumerate(names):
         share = cells.sum(axis=tuple(a for a in range(len(names)) if a != axis)) / total
