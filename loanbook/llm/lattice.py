@@ -213,12 +213,15 @@ def text_scores(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for distinct, counts in _parts(batches):
-            spelling = np.exp(lattice.forward(distinct, fitted)[0])
+            spelling = lattice.forward(distinct, fitted)[0]
             own = np.maximum(counts - DISCOUNT, 0) / np.maximum(tokens, 1)
             left = np.where(tokens > 0, DISCOUNT * types / np.maximum(tokens, 1), 1)
             seen = counts.sum(axis=1, keepdims=True)
-            chance = own + left * (SHARED * seen / max(tokens.sum(), 1) + (1 - SHARED) * spelling)
-            logs = np.log10(np.maximum(chance, 1e-300) * (1 - end))
+            with np.errstate(divide="ignore"):  # unseen words have spellings alone
+                counted = np.log(own + left * SHARED * seen / max(tokens.sum(), 1))
+            # Long words are less likely than the smallest double, so their chances stay logarithms.
+            chance = np.logaddexp(counted, np.log(left * (1 - SHARED)) + spelling)
+            logs = chance / np.log(10) + np.log10(1 - end)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(distinct, pa.binary()), pa.array(seen[:, 0]), *(pa.array(c) for c in logs.T)], ["word", "c", *spelled]
             )

@@ -179,6 +179,15 @@ def test_text_scores(docs, none):
         assert -math.inf < row.score < 0
 
 
+def test_long_unseen_words_score_by_their_length(spark):
+    word = "日本語の文章"
+    rows = [(0, "some words to learn", "en", "", 0, ""), *((n, word * n, "ja", "", 0, "") for n in (50, 100, 1000))]
+    found = lattice.text_scores(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") == 0, unigram_scores(FOLDER)).collect()
+    score = {r.doc_id: r.score for r in found}
+    assert score[50] < -300
+    assert (score[1000] - score[100]) / (score[100] - score[50]) == pytest.approx(18, rel=1e-3)
+
+
 def test_toxicity_learns_and_leaves_clean_texts(spark, none):
     # Made-up words stand for insults.
     rng = random.Random(2)
