@@ -108,7 +108,8 @@ def search(tree: dict, ids: np.ndarray, queries: np.ndarray, k: int, scores: np.
                     old = names != -1
                     got = np.r_[best[old], got[new].astype(np.int64)]
                     who = np.r_[names[old], who[new]]
-                    top = np.lexsort((who, -got))[:k]
+                    top = np.lexsort((who, -got))
+                    top = top[np.sort(np.unique(who[top], return_index=True)[1])][:k]  # an id has one place, its best
                     best[: len(top)], names[: len(top)] = got[top], who[top]
 
 
@@ -138,13 +139,13 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5, id_col: str = "vec
     Both tables hold ids, whole numbers from 0 on, and arrays of whole numbers.  A row
     with the query's own id is left out; of equal scores the smaller id comes first; with
     fewer than ``k`` other rows, all are returned.  Null vectors, and those that hold a
-    null, take no part.  Repeated rows are one result, and a query given twice
-    is answered once.  Missing last components count as zeros.
+    null, take no part.  Rows that share an id are one result, with the highest of their
+    scores, and a query given twice is answered once.  Missing last components count as zeros.
     """
     take = lambda df: df.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{vector_col}`").cast("array<bigint>").alias("vector")).where(
         F.col("id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())
     )
-    vectors, queries = take(vectors), take(queries).dropDuplicates(["id"])
+    vectors, queries = take(vectors).distinct(), take(queries).dropDuplicates(["id"])
     shards = max(1, -(-vectors.count() // SHARD_ROWS))
     blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
 
@@ -157,8 +158,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5, id_col: str = "vec
         data = _packed(ids=rows["id"].to_numpy(), queries=_matrix(rows["vector"]), scores=empty, found=empty - 1)
         return pd.DataFrame({"block": rows["part"].iloc[:1], "queries": [data]})
 
-    # Rows are dealt by row, not by id, so that a repeated id cannot fill a shard.
-    dealt = lambda df, n: df.withColumn("part", F.pmod(F.xxhash64("id", "vector", F.monotonically_increasing_id()), F.lit(n))).groupBy("part")
+    # Rows are dealt by id and vector, so that an id with many vectors cannot fill a shard.
+    dealt = lambda df, n: df.withColumn("part", F.pmod(F.xxhash64("id", "vector"), F.lit(n))).groupBy("part")
     trees = stored(dealt(vectors, shards).applyInPandas(tree, "shard long, tree binary"))
     asked = dealt(queries, blocks).applyInPandas(block, "block long, queries binary")
     run = lambda df: df.join(trees, "shard").select("block", "queries", "tree").mapInArrow(
@@ -174,5 +175,6 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5, id_col: str = "vec
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    ranked = found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    best = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
+    ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "id", "score")

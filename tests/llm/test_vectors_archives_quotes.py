@@ -29,6 +29,15 @@ def test_top_k_matches_brute_force(spark, monkeypatch):
     assert kdtree.top_k(few, few).count() == 6 and kdtree.top_k(few.limit(0), few.limit(0)).count() == 0
 
 
+def test_top_k_gives_each_id_one_place(spark, monkeypatch):
+    monkeypatch.setattr(kdtree, "SHARD_ROWS", 100)
+    # Id 1 comes seven times with its best vector, and with 300 others that also beat all other ids.
+    rows = [(0, [1, 0])] + [(1, [900, 0])] * 7 + [(1, [500 + i, i]) for i in range(300)] + [(i, [i, 1]) for i in range(2, 200)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = kdtree.top_k(table.where("vec_id = 0"), table, k=5).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 1, 900), (0, 2, 199, 199), (0, 3, 198, 198), (0, 4, 197, 197), (0, 5, 196, 196)]
+
+
 def test_nearest_lattice_point_beats_its_neighbours():
     x = np.random.default_rng(1).normal(size=(500, 8)) * 2
     point = e8.nearest(x)
