@@ -192,20 +192,15 @@ def keep_one_of_each(
 ) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
-    Rows that share an id are one document, and one of them stays; rows without an id
-    belong to no group and stay.
+    Rows that share an id and a text are one document, and one of them stays; an id with
+    several texts is a document for each.  Rows without an id belong to no group and stay.
     """
-    key = F.col(f"`{id_col}`")
-    named = near_duplicate_groups(docs.where(key.isNotNull()), id_col, text_col, shingle_words, max_bits)
-    kept = (
-        named.groupBy(key.alias("id"))
-        .agg(F.min("component_id").alias("first"), F.count("*").alias("copies"))
-        .where("id = first")
-        .select("id", "copies")
-    )
     # Rows move as one column, so that theirs may have any names.
-    rows = docs.select(key.alias("id"), F.struct("*").alias("row"))
-    found = rows.join(kept, "id")
-    repeated = found.where("copies > 1").dropDuplicates(["id"])
-    parts = found.where("copies = 1"), repeated, rows.where("id IS NULL")
+    text = F.col(f"`{text_col}`")
+    rows = docs.select(F.struct(F.col(f"`{id_col}`").alias("id"), F.xxhash64(text).alias("text")).alias("key"), text.alias("text"), F.struct("*").alias("row"))
+    named = near_duplicate_groups(rows.where("key.id IS NOT NULL"), "key", "text", shingle_words, max_bits)
+    kept = named.where("key = component_id").groupBy("key").agg(F.count("*").alias("copies"))
+    found = rows.join(kept, "key")
+    repeated = found.where("copies > 1").dropDuplicates(["key"])
+    parts = found.where("copies = 1"), repeated, rows.where("key.id IS NULL")
     return reduce(DataFrame.union, (part.select("row") for part in parts)).select("row.*")

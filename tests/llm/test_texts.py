@@ -65,6 +65,13 @@ def test_near_duplicate_groups_match_all_pairs(docs, none):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root.values()))
 
 
+def test_each_group_keeps_one_row_when_ids_repeat(spark):
+    one, other = "the river runs past the old stone mill", "a table of moon light and nothing else to see"
+    rows = [(5, one), (5, other), (9, one), (2, other), (None, one)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in kept} == {(5, one), (2, other), (None, one)} and len(kept) == 3
+
+
 def test_trie_finds_all_near_codes():
     rng = np.random.default_rng(3)
     for _ in range(50):
