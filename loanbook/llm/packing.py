@@ -3,10 +3,10 @@
 Each source is a queue of its documents' tokens.  In deficit round-robin, every
 round grants each queue its share of a window; what a share has beyond whole tokens
 stays as the queue's deficit for the next round.  After ``r`` rounds a queue that is
-not yet empty has dealt ``floor(r * share)`` tokens, so the place of every token in
-the output follows from its place in its queue alone.  Tasks therefore cut their own
-documents without a shared scheduler, deficits carry over from window to window and
-from task to task, and sequences are full up to the very last one.
+not yet empty has dealt ``r * share`` tokens but for a fixed rounding, so the place of
+every token in the output follows from its place in its queue alone.  Tasks therefore
+cut their own documents without a shared scheduler, deficits carry over from window to
+window and from task to task, and sequences are full up to the very last one.
 """
 
 from __future__ import annotations
@@ -27,8 +27,11 @@ from pyspark.sql import functions as F
 from loanbook.llm.shared import stored
 
 END_ID = 1
-#: Sources with at least this share of all tokens have a queue of their own, 100 at most; the others share one.
-LEAST_SHARE = 0.01
+#: So many queues are dealt at once; more are dealt in groups first, whose tokens then are a queue each.
+FAN = 100
+#: Rounds worked out at once, and tokens cut at once.
+ROUNDS_AT_ONCE = 1 << 15
+TOKENS_AT_ONCE = 1 << 20
 #: Shares of a window are whole numbers of 1/65,536 token.
 UNIT_BITS = 16
 CHUNKS_KEPT = 400_000
@@ -98,30 +101,72 @@ class Deal:
         self.totals, self.window = np.asarray(totals, np.int64), window
         weights = np.asarray(shares, float) / max(sum(shares), 1e-300)
         self.quota = np.maximum(1, np.round(weights * (window << UNIT_BITS))).astype(np.int64)
+        # Queues begin with different parts of a token, so that equal ones don't all round up in the same round.
+        self.ahead = (np.arange(len(weights)) << UNIT_BITS) // max(1, len(weights))
 
     def dealt(self, rounds: np.ndarray) -> np.ndarray:
         """Tokens that each queue (column) has dealt before each of the rounds."""
-        return np.minimum(self.totals, rounds[:, None] * self.quota >> UNIT_BITS)
+        return np.minimum(self.totals, rounds[:, None] * self.quota + self.ahead >> UNIT_BITS)
+
+    def turns(self, queue: np.ndarray, rounds: np.ndarray) -> np.ndarray:
+        """What each queue has dealt before and after a round, and the place where its turn begins."""
+        out = np.empty((3, len(queue)), np.int64)
+        for i in range(0, len(queue), ROUNDS_AT_ONCE):
+            part = slice(i, i + ROUNDS_AT_ONCE)
+            before, after = self.dealt(rounds[part]), self.dealt(rounds[part] + 1)
+            own = np.arange(len(before)), queue[part]
+            earlier = np.cumsum(after - before, axis=1)[own] - (after - before)[own]
+            out[:, part] = before[own], after[own], before.sum(axis=1) + earlier
+        return out
+
+    def move(self, runs: np.ndarray, queue: np.ndarray) -> np.ndarray:
+        """Runs (document, its source's first token, tokens, place in the queue) with their places in the output."""
+        doc, token, length, start = runs
+        quota, ahead = self.quota[queue], self.ahead[queue] + 1
+        first = (((start + 1) << UNIT_BITS) - ahead) // quota
+        rounds = (((start + length) << UNIT_BITS) - ahead) // quota - first + 1
+        run, n = _repeat(rounds)
+        before, after, place = self.turns(queue[run], first[run] + n)
+        low, high = np.maximum(start[run], before), np.minimum((start + length)[run], after)
+        moved = np.stack([doc[run], token[run] + low - start[run], high - low, place + low - before])
+        return moved[:, high > low]
+
+
+class Deals:
+    """Deficit round-robin over any number of queues.
+
+    Queues with ``shares`` of their own come first.  The ``others`` have their tokens as
+    weights and thus last equally long, so groups of them can be dealt by themselves, each
+    round as long as the group's part of a window.
+    """
+
+    def __init__(self, totals: list[int], shares: list[float], others: np.ndarray, window: int):
+        self.window, self.single, self.groups = window, len(totals), []
+        everything = max(1, sum(totals) + int(others.sum()))
+        while len(others) > FAN:
+            parts = [others[i : i + FAN] for i in range(0, len(others), FAN)]
+            others = np.array([part.sum() for part in parts])
+            rounds = [max(len(part), round(window * int(n) / everything)) for part, n in zip(parts, others)]
+            self.groups.append([Deal(part, part, size) for part, size in zip(parts, rounds)])
+        self.top = Deal([*totals, *others], [*shares, *others], window)
 
     def pieces(self, queue: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
         """Rows (document, first token of its queue, tokens, place in the output) for runs of queued tokens."""
-        quota = self.quota[queue]
-        first = (((start + 1) << UNIT_BITS) - 1) // quota
-        rounds = (((start + length) << UNIT_BITS) - 1) // quota - first + 1
-        doc, n = _repeat(rounds)
-        own, r = queue[doc], first[doc] + n
-        before, after = self.dealt(r), self.dealt(r + 1)
-        row = np.arange(len(doc))
-        low = np.maximum(start[doc], before[row, own])
-        high = np.minimum((start + length)[doc], after[row, own])
-        earlier = np.cumsum(after - before, axis=1)[row, own] - (after - before)[row, own]
-        place = before.sum(axis=1) + earlier + low - before[row, own]
-        full = high > low
-        doc, low, high, place = doc[full], low[full], high[full], place[full]
+        runs = np.stack([np.arange(len(queue)), start, length, start])
+        for deals in self.groups:
+            group = np.where(queue < self.single, -1, (queue - self.single) // FAN)
+            moved, queues = [runs[:, group < 0]], [queue[group < 0]]
+            for g in np.unique(group[group >= 0]):
+                own = group == g
+                moved.append(deals[g].move(runs[:, own], (queue[own] - self.single) % FAN))
+                queues.append(np.full(moved[-1].shape[1], self.single + g))
+            runs, queue = np.concatenate(moved, axis=1), np.concatenate(queues)
+        runs = self.top.move(runs, queue)
+        doc, low, size, place = runs[:, np.lexsort((runs[1], runs[0]))] if self.groups else runs
         # A run that goes on where the last one ended is one run; a run is cut where a window ends.
-        new = np.r_[True, (doc[1:] != doc[:-1]) | (place[1:] != (place + high - low)[:-1])][: len(doc)]
+        new = np.r_[True, (doc[1:] != doc[:-1]) | (place[1:] != (place + size)[:-1])][: len(doc)]
         last = np.r_[new[1:], True][: len(doc)]
-        doc, low, size, place = doc[new], low[new], high[last] - low[new], place[new]
+        doc, low, size, place = doc[new], low[new], (low + size)[last] - low[new], place[new]
         run, n = _repeat((place + size - 1) // self.window - place // self.window + 1)
         cut = np.maximum(place[run], (place[run] // self.window + n) * self.window)
         stop = np.minimum((place + size)[run], (place[run] // self.window + n + 1) * self.window)
@@ -134,8 +179,17 @@ def _repeat(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return index, np.arange(len(index)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def _cut(batches: Iterator[pa.RecordBatch], deal: Deal) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of few tokens, or of one document."""
     for batch in batches:
+        portion = np.cumsum(batch.column(3).to_numpy()) // TOKENS_AT_ONCE
+        edges = np.flatnonzero(np.r_[True, portion[1:] != portion[:-1], True][: len(portion) + 1])
+        for low, high in zip(edges[:-1], edges[1:]):
+            yield batch.slice(low, high - low)
+
+
+def _cut(batches: Iterator[pa.RecordBatch], deal: Deals) -> Iterator[pa.RecordBatch]:
+    for batch in _parts(batches):
         queue, start, tokens = (batch.column(i).to_numpy() for i in (1, 2, 3))
         if not len(queue):
             continue
@@ -173,9 +227,8 @@ def pack(
     holds them as little-endian 32-bit numbers.  Every document ends in token 1.
 
     ``targets`` are weights of sources in each sequence, by default their shares of all
-    tokens, with which all sources last to the end.  Sources that ``targets`` leaves out,
-    and those with under 1 % of the tokens, share a queue weighted by its tokens.  Once a
-    source has run out, the others keep their proportions.  All tokens are packed: a null
+    tokens, with which all sources last to the end.  Sources that ``targets`` leaves out
+    are weighted by their tokens.  Once a source has run out, the others keep their proportions.  All tokens are packed: a null
     or empty text is its end token, a null source counts as an empty name, repeated rows
     are packed as often as they come, and an empty table gives no pieces.
     """
@@ -189,22 +242,19 @@ def pack(
         )
     )
     parts = encoded.groupBy("source", "part").agg(F.sum("tokens").alias("tokens"))
-    sums = parts.groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    total = sums.agg(F.sum("tokens")).first()[0] or 1
-    # No more than 1 / LEAST_SHARE sources can pass this filter.
-    large = {r.source: r.tokens for r in sums.where(F.col("tokens") >= LEAST_SHARE * total).collect()}
-    own = sorted(s for s in large if targets is None or targets.get(s, 0) > 0)
-    rest = total - sum(large[s] for s in own)
-    listed = sum(targets[s] for s in own) if targets else 1
-    shares = [(targets[s] / listed * (total - rest) if targets else large[s]) for s in own] + [rest]
-    deal = Deal([large[s] for s in own] + [rest], shares, sequence_tokens)
-
-    queue = F.lit(len(own))
-    for i, name in enumerate(own):
-        queue = F.when(F.col("source") == name, i).otherwise(queue)
-    earlier = Window.partitionBy("queue").orderBy("part", "source").rowsBetween(Window.unboundedPreceding, -1)
-    starts = parts.withColumn("queue", queue.cast("long")).select(
-        "source", "part", "queue", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("first")
+    sums = parts.groupBy("source").agg(F.sum("tokens").alias("tokens")).toArrow().sort_by("source")
+    tokens = dict(zip(sums["source"].to_pylist(), sums["tokens"].to_pylist()))
+    own = [s for s in tokens if targets and targets.get(s, 0) > 0]
+    others = [s for s in tokens if not targets or targets.get(s, 0) <= 0]
+    listed = sum(targets[s] for s in own) if own else 1
+    room = sum(tokens[s] for s in own)
+    shares = [targets[s] / listed * room for s in own]
+    deal = Deals([tokens[s] for s in own], shares, np.array([tokens[s] for s in others], np.int64), sequence_tokens)
+
+    numbers = pa.table({"source": pa.array([*own, *others], pa.string()), "queue": pa.array(range(len(tokens)), pa.int64())})
+    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.withColumn("first", F.coalesce(F.sum("tokens").over(earlier), F.lit(0))).drop("tokens").join(
+        docs.sparkSession.createDataFrame(numbers), "source"
     )
     placed = encoded.join(starts, ["source", "part"]).select(
         "id", "queue", (F.col("first") + F.col("before")).alias("start"), "tokens", "ids"

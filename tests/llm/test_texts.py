@@ -119,6 +119,22 @@ def test_packing_is_whole_gapless_and_in_proportion(docs, none, targets):
         assert share == pytest.approx(0.75, abs=0.03)
 
 
+@pytest.mark.parametrize("targets", [None, {"s7": 1, "big": 1}])
+def test_packing_mixes_small_sources_too(spark, targets):
+    rows = [(i, "word " * 199, "", f"s{i}", 0, "") for i in range(250)] + [(i, "word " * 999, "", "big", 0, "") for i in range(900, 920)]
+    pieces = packing.pack(spark.createDataFrame(rows, SCHEMA), FOLDER, targets).toPandas()
+    place = (pieces.sequence_id * 2048 + pieces.offset).sort_values()
+    assert place.tolist() == [0, *pieces.length[place.index].cumsum()[:-1]]
+    assert (pieces.groupby("doc_id").length.sum() == pieces.groupby("doc_id").doc_tokens.first()).all()
+    assert pieces.doc_id.nunique() == len(rows)
+    early = pieces[pieces.sequence_id < 3]
+    if targets:
+        assert early[(early.doc_id == 7) & (early.sequence_id == 0)].length.sum() == 201
+    else:
+        assert (early[early.doc_id < 250].groupby(["sequence_id", "doc_id"]).length.sum() <= 8).all()
+        assert (early[early.doc_id < 250].groupby("sequence_id").doc_id.nunique() >= 245).all()
+
+
 def test_mixing_reaches_its_targets_and_keeps_rows_whole(spark, none):
     rows = [(i, "word " * 10, "en" if i % 3 else "de", "big" if i % 5 else "small", 0, "") for i in range(6000)]
     docs = spark.createDataFrame([*rows, rows[0], (None, None, None, None, None, None)], SCHEMA)
