@@ -9,17 +9,19 @@ target marginals on average.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.llm.shared import WORD
+from loanbook.llm.shared import WORD, stored
 
-#: Values with under this share of a dimension's tokens are raked as one, so that a dimension has 101 at most.
-LEAST_SHARE = 0.01
-REST = "\x00rest"
+#: Arrays of up to this many cells are raked in memory, larger tables of cells by Spark.
+CELLS_IN_MEMORY = 1 << 22
 ROUNDS = 200
 TOLERANCE = 1e-9
 
@@ -51,7 +53,37 @@ def rake(cells: np.ndarray, targets: list[np.ndarray], keep: float = 1.0) -> np.
             now = sums(fitted, axis)
             scale = np.divide(goal, now, out=np.zeros_like(now), where=now > 0)
             fitted = np.minimum(cells, fitted * scale.reshape([-1 if i == axis else 1 for i in range(cells.ndim)]))
-        if all(np.abs(sums(fitted, axis) - goal).max() <= TOLERANCE * cells.sum() for axis, goal in enumerate(goals)):
+        if all(np.abs(sums(fitted, axis) - goal).max(initial=0) <= TOLERANCE * cells.sum() for axis, goal in enumerate(goals)):
+            break
+    return fitted
+
+
+def rake_table(cells: DataFrame, targets: Mapping[str, DataFrame], keep: float = 1.0) -> DataFrame:
+    """As ``rake``, for a table with tokens ``n`` and a column for each dimension; adds ``fitted``.
+
+    ``targets`` has a table (value, weight) for each dimension, named as its column.
+    """
+    total = cells.agg(F.sum("n")).first()[0] or 0
+    goals = {}
+    for d, target in targets.items():
+        there = stored(cells.groupBy(d).agg(F.sum("n").alias("n")).where("n > 0").join(target, d).select(d, "weight"))
+        weights = there.agg(F.sum("weight")).first()[0] or 0
+        goals[d] = there.select(d, (F.col("weight") / max(weights, 1e-300) * keep * total).alias("goal"))
+
+    def compared(fitted: DataFrame, d: str) -> DataFrame:
+        now = fitted.groupBy(d).agg(F.sum("fitted").alias("now")).join(goals[d], d, "left")
+        return now.select(d, "now", F.coalesce("goal", F.lit(0.0)).alias("goal"))
+
+    fitted = cells.withColumn("fitted", F.col("n") * F.lit(float(keep)))
+    for _ in range(ROUNDS):
+        for d in goals:
+            scale = F.when(F.col("now") > 0, F.col("goal") / F.col("now")).otherwise(0.0)
+            scaled = fitted.join(compared(fitted, d).select(d, scale.alias("scale")), d)
+            fitted = scaled.select(*cells.columns, F.least(F.col("n").cast("double"), F.col("fitted") * F.col("scale")).alias("fitted"))
+            # Held twice, so that a lost executor takes nothing along, and freed once the next step is done.
+            fitted = fitted.localCheckpoint(storageLevel=StorageLevel.MEMORY_AND_DISK_2)
+        off = (compared(fitted, d).agg(F.max(F.abs(F.col("now") - F.col("goal")))).first()[0] or 0 for d in goals)
+        if all(x <= TOLERANCE * total for x in off):
             break
     return fitted
 
@@ -63,33 +95,41 @@ def mixing_rates(
     targets: Mapping[str, Mapping[str, float]] | None = None,
     flatten: float = 0.8,
     keep: float = 0.7,
-) -> tuple[list[dict[str, int]], np.ndarray]:
-    """Chances to keep a document of each cell: the values of every dimension by number, and the array of chances.
+) -> DataFrame:
+    """Chances to keep a document of each cell: a column for each dimension, and ``rate``.
 
-    ``targets`` gives weights by dimension and value.  A dimension that it leaves out gets
-    each value's share to the power ``flatten``: under 1, large values give way to small
-    ones.  About ``keep`` of all tokens stay.
+    ``targets`` gives weights by dimension and value; values that a dimension's weights
+    leave out are dropped.  A dimension that it leaves out gets each value's share to the
+    power ``flatten``: under 1, large values give way to small ones.  About ``keep`` of
+    all tokens stay.
     """
-    names = list(dimensions)
+    names, spark, targets = list(dimensions), docs.sparkSession, targets or {}
     keyed = docs.select(*(F.coalesce(c.cast("string"), F.lit("")).alias(d) for d, c in dimensions.items()), tokens.alias("n"))
-    sums = cached = keyed.groupBy(names).agg(F.sum("n").alias("n")).persist()
-    total = sums.agg(F.sum("n")).first()[0] or 1
-    values = []
-    for d in names:
-        large = sums.groupBy(d).agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_SHARE * total).collect()
-        values.append({v: i for i, v in enumerate([*sorted(r[d] for r in large), REST])})
-        sums = sums.withColumn(d, F.when(F.col(d).isin([r[d] for r in large]), F.col(d)).otherwise(REST))
-    cells = np.zeros([len(v) for v in values])
-    for *key, n in sums.groupBy(names).agg(F.sum("n")).collect():
-        cells[tuple(v[k] for v, k in zip(values, key))] += n
-    cached.unpersist()
+    cells = stored(keyed.groupBy(names).agg(F.sum("n").alias("n")))
+    total, *sizes = cells.agg(F.sum("n"), *(F.count_distinct(d) for d in names)).first()
+    if math.prod(sizes) > CELLS_IN_MEMORY:
+        weights = {}
+        for d in names:
+            if wanted := targets.get(d):
+                table = pa.table({d: pa.array(wanted, pa.string()), "weight": pa.array(wanted.values(), pa.float64())})
+                weights[d] = spark.createDataFrame(table)
+            else:
+                weights[d] = cells.groupBy(d).agg(F.pow(F.sum("n") / max(total, 1), F.lit(flatten)).alias("weight"))
+        # Texts without tokens change no share; they stay as often as others.
+        rate = F.when(F.col("n") > 0, F.col("fitted") / F.col("n")).otherwise(keep)
+        return rake_table(cells, weights, keep).select(*names, rate.alias("rate"))
+    table = cells.toArrow().combine_chunks()
+    coded = [pa.array(table[d].to_pylist(), pa.string()).dictionary_encode() for d in names]
+    place = tuple(c.indices.to_numpy() for c in coded)
+    array = np.zeros(sizes)
+    array[place] = table["n"].to_numpy()
     goals = []
-    for axis, d in enumerate(names):
-        share = cells.sum(axis=tuple(a for a in range(len(names)) if a != axis)) / total
-        wanted = (targets or {}).get(d)
-        goals.append(np.array([wanted.get(v, 0.0) for v in values[axis]]) if wanted else share**flatten)
-    # Texts without tokens change no share; they stay as often as others.
-    return values, np.divide(rake(cells, goals, keep), cells, out=np.full_like(cells, keep), where=cells > 0)
+    for axis, (d, c) in enumerate(zip(names, coded)):
+        share = array.sum(axis=tuple(a for a in range(len(names)) if a != axis)) / max(total or 0, 1)
+        wanted = targets.get(d)
+        goals.append(np.array([wanted.get(v, 0.0) for v in c.dictionary.to_pylist()]) if wanted else share**flatten)
+    rates = np.divide(rake(array, goals, keep), array, out=np.full_like(array, keep), where=array > 0)
+    return spark.createDataFrame(table.drop(["n"]).append_column("rate", pa.array(rates[place], pa.float64())))
 
 
 def mix(
@@ -120,13 +160,10 @@ def mix(
         "topic": topic_of(text) if topic is None else topic,
     }
     size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
-    values, rates = mixing_rates(docs, dimensions, size, targets, flatten, keep)
-    place = F.lit(0)
-    for value, index in zip(dimensions.values(), values):
-        numbers = F.create_map(*(F.lit(x) for item in index.items() for x in item))
-        number = F.try_element_at(numbers, F.coalesce(value.cast("string"), F.lit("")))
-        place = place * len(index) + F.coalesce(number, F.lit(index[REST]))
-    rate = F.element_at(F.array(*map(F.lit, rates.ravel().tolist())), place + 1)
+    rates = mixing_rates(docs, dimensions, size, targets, flatten, keep)
     draw = F.pmod(F.xxhash64(F.col(f"`{id_col}`").cast("string"), text, F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
-    kept = docs.where(draw < rate)
-    return kept.withColumn(rate_col, rate) if rate_col else kept
+    # Rows move as one column, so that theirs may have any names.
+    cell = [F.coalesce(value.cast("string"), F.lit("")).alias(d) for d, value in dimensions.items()]
+    kept = docs.select(F.struct("*").alias("row"), draw.alias("draw"), *cell).join(rates, list(dimensions)).where("draw < rate")
+    row = F.col("row").withField(f"`{rate_col}`", F.col("rate")) if rate_col else F.col("row")
+    return kept.select(row.alias("row")).select("row.*")

@@ -149,6 +149,24 @@ def test_mixing_reaches_its_targets_and_keeps_rows_whole(spark, none):
     assert mixing.mix(wide, rate_col=None).where("keep_rate = 0 and _source = ''").count() > 0
 
 
+def test_mixing_rakes_small_sources_by_themselves(spark, monkeypatch):
+    rows = [(i, "word " * 10, "en" if i % 3 else "de", f"s{i % 200}" if i % 200 < 150 else "big", 0, "") for i in range(4000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    rates = {(r.source, r.lang): r.keep_rate for r in mixing.mix(docs).collect()}
+    small = [rate for (source, _), rate in rates.items() if source != "big"]
+    assert max(r for (source, _), r in rates.items() if source == "big") < np.mean(small)
+    kept = mixing.mix(docs, {"source": {"s7": 1, "big": 9}}, keep=0.1)
+    assert kept.where("source = 's7'").count() > 0 and {r.source for r in kept.collect()} == {"s7", "big"}
+    # Tables too large for memory give the same rates.
+    monkeypatch.setattr(mixing, "ROUNDS", 2)
+    for targets in (None, {"source": {"s7": 1, "big": 9, "none": 3}}):
+        found = []
+        for most in (1 << 22, 0):
+            monkeypatch.setattr(mixing, "CELLS_IN_MEMORY", most)
+            found.append({r.doc_id: r.keep_rate for r in mixing.mix(docs, targets).collect()})
+        assert found[0] == pytest.approx(found[1]) and found[0]
+
+
 def test_raking_fits_all_marginals():
     cells = np.random.default_rng(1).uniform(1, 9, (3, 2, 4))
     goals = [np.array([1, 1, 1]), np.array([2, 1]), np.array([1, 1, 1, 1])]
