@@ -56,7 +56,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document under a unigram tokenizer."""
-    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), unigram_scores(os.environ["TOKENIZER_DIR"]))
+    return token_counts.count_tokens(
+        read_table(spark, data_dir, "documents"), unigram_scores(os.environ["TOKENIZER_DIR"], space_runs=True)
+    )
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

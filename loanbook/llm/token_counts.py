@@ -2,12 +2,14 @@
 
 An Aho-Corasick automaton finds every vocabulary piece in a word in one pass.  Over
 its matches a Viterbi recursion carries the best score and the number of pieces of the
-best split, and nothing that would be needed to spell the split out.  Words repeat, so
-each task works a common one out once.
+best split, and nothing that would be needed to spell the split out.  White space counts
+like any other text.  No piece runs over the start of a word, so words are split one by
+one with the spaces before them; they repeat, so each task works a common one out once.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 
 import ahocorasick
@@ -15,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.llm.shared import words
 from loanbook.llm.vocabulary import MARK
 
 #: What a character outside the vocabulary scores below the rarest piece.
@@ -23,7 +26,7 @@ WORDS_KEPT = 500_000
 
 
 class PieceCounter(dict):
-    """(pieces, score) of the best split of each word, given as UTF-8 without its mark.
+    """(pieces, score) of the best split of each part of a text, given as UTF-8 with spaces for marks.
 
     Ties go the way of the tokenizer: of equal splits up to a character, the one whose
     last piece is longest.  A character outside the vocabulary becomes its UTF-8 bytes.
@@ -36,9 +39,17 @@ class PieceCounter(dict):
             self._pieces.add_word(piece, (len(piece), score))
         self._pieces.make_automaton()
         self._unknown = min(scores.values()) - UNKNOWN_PENALTY
+        # Line ends and the like part the words too, unless a piece joins them with other characters.
+        joined = set().union(*(piece for piece in scores if len(piece) > 1))
+        alone = re.escape("".join(c for c in "\t\n\v\f\r" if c not in joined).encode())
+        self._parts = re.compile(rb" *[^ %b]+| +" % alone + (rb"|[%b]" % alone if alone else b""))
 
-    def __missing__(self, word: bytes) -> tuple[int, float]:
-        text = MARK + word.decode("utf-8", "replace")
+    def parts(self, text: str | None) -> list[bytes]:
+        """The parts of a text that no piece joins; the first begins with a space of its own."""
+        return self._parts.findall(b" " + text.encode("utf-8", "replace")) if text else []
+
+    def __missing__(self, part: bytes) -> tuple[int, float]:
+        text = part.decode("utf-8", "replace").replace(" ", MARK)
         best, count = [0.0] * (len(text) + 1), [0] * (len(text) + 1)
         matches = [[] for _ in text]
         for end, match in self._pieces.iter(text):
@@ -55,7 +66,7 @@ class PieceCounter(dict):
             best[end + 1], count[end + 1] = top, pieces
         result = count[-1], best[-1]
         if len(self) < WORDS_KEPT:
-            self[word] = result
+            self[part] = result
         return result
 
 
@@ -64,9 +75,10 @@ def count_tokens(
 ) -> DataFrame:
     """(id, n_words, n_tokens, token_score) of every row under the unigram model ``scores``.
 
-    ``token_score`` is the natural logarithm of the best split's probability.  Texts are
-    split into words at ASCII white space.  Null and empty texts have no tokens and score
-    0; repeated rows are counted each; an empty table gives an empty one.
+    ``token_score`` is the natural logarithm of the best split's probability.  Tokens are
+    those of the whole text, white space included; words are what ASCII white space parts.
+    Null and empty texts have no tokens and score 0; repeated rows are counted each; an
+    empty table gives an empty one.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,9 +86,10 @@ def count_tokens(
         for batch in batches:
             rows = []
             for text in batch.column(1):
-                found = [known[w] for w in (text.as_py() or "").encode("utf-8", "replace").split()]
+                text = text.as_py()
+                found = [known[p] for p in known.parts(text)]
                 pieces, totals = zip(*found) if found else ((), ())
-                rows.append((len(found), sum(pieces), float(sum(totals))))
+                rows.append((len(words(text)), sum(pieces), float(sum(totals))))
             columns = zip(*rows) if rows else ((), (), ())
             kinds = (pa.int64(), pa.int64(), pa.float64())
             yield pa.RecordBatch.from_arrays(

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
-from tokenizers import Regex, Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models, normalizers
 
 from loanbook.llm import lattice, mixing, packing, simhash, token_counts, toxicity
 from loanbook.llm.shared import components
@@ -176,15 +176,19 @@ def test_raking_fits_all_marginals():
     assert (fitted <= cells).all()
 
 
-def test_token_counts_equal_the_tokenizer_s(docs, none):
-    scores = unigram_scores(FOLDER)
+@pytest.mark.parametrize("space_runs", [False, True])
+def test_token_counts_equal_the_tokenizer_s(spark, docs, none, space_runs):
+    scores = unigram_scores(FOLDER, space_runs=space_runs)
     pieces = [("<unk>", 0.0), *scores.items()]
     model = models.Unigram([(p, s if i else min(scores.values())) for i, (p, s) in enumerate(pieces)], 0, True)
     tokenizer = Tokenizer(model)
-    split = pre_tokenizers.Split(Regex(r"[\x20\x09-\x0D]+"), "removed")
-    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([split, pre_tokenizers.Metaspace()])
+    tokenizer.normalizer = normalizers.Sequence([normalizers.Prepend("▁"), normalizers.Replace(" ", "▁")])
     found = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, scores).collect()}
     assert found == {i: len(tokenizer.encode(t or "").ids) for i, t, *_ in texts()}
+    spaced = ["a\nb", " a", "a ", "\n\n", "if x:\n        y();\r\n\t\tz  =  1\r\n\r\n", "a" + " " * 45 + "b\x0b\x0c\r \r"]
+    rows = spark.createDataFrame(list(enumerate(spaced)), "doc_id long, text string")
+    found = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(rows, scores).collect()}
+    assert found == {i: len(tokenizer.encode(t).ids) for i, t in enumerate(spaced)} and found[0] == 3
     assert token_counts.count_tokens(none, scores).count() == 0
 
 
