@@ -7,15 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm import e8, kdtree, lattice, mixing, packing, simhash, token_counts, toxicity, warc
+from loanbook.llm import e8, kdtree, lattice, lexical, mixing, packing, quality, simhash, token_counts, toxicity, warc
 from loanbook.llm.vocabulary import unigram_scores
 from loanbook.sources.tables import read_table
 
 
-def held_out(folds: int, id_col: str = "doc_id") -> Column:
+def held_out(folds: int, fold: int = 0, id_col: str = "doc_id") -> Column:
     """Whether a row is kept from training: one in ``folds`` by the CRC-32 of its id as text."""
     remainder = F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
-    return F.coalesce(remainder == 0, F.lit(False))
+    return F.coalesce(remainder == fold, F.lit(False))
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
@@ -83,3 +83,16 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every embedding: links within a label at a cosine of 0.98 or more."""
     return e8.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), least=0.98)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good every document is, after learning from the labelled ones that are not held out, one in three being so."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = quality.trained(docs, labels.where(~held_out(3, 1)), "doc_id", "text", "quality")
+    scores = quality.quality_scores(docs, model)
+    return scores.select("doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find where a corpus gives answers away."""
+    return lexical.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
