@@ -1,9 +1,13 @@
-"""Named portfolio measures as aggregate Columns.
+"""Named portfolio measures, each a formula over a few sums.
 
-Each measure maps a set of scored loan rows to one value and can be used in any
-``agg``.  Sums skip nulls and are null over no values; counts are 0 when empty;
-a ratio is null when a side is null or the divisor is 0; ratios are unrounded
-fractions.  The expected input columns are those of the scored clean loans.
+A sum adds up one value of each loan; a measure combines sums.  ``over_loans`` takes the
+sums straight from loan rows, so every measure can be used in any ``agg``.  Sums of a
+fine grouping may also be stored and added up again by ``over_sums``, which gives the same
+measures for every coarser grouping without another pass over the loans.
+
+Sums skip nulls and are null over no values; counts are 0 when empty; a ratio is null when
+a side is null or the divisor is 0; ratios are unrounded fractions.  The expected input
+columns are those of the scored clean loans.
 """
 
 from __future__ import annotations
@@ -14,72 +18,107 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loanbook.functions.bands import HIGH_RISK
-from loanbook.functions.numeric import exact_avg, exact_sum, ratio
+from loanbook.functions.numeric import SUM_DECIMAL, exact_avg, ratio
 
 C = F.col
 
+#: What is counted: loans for which the column is not null.
+COUNTS: dict[str, Callable[[], Column]] = {
+    "all_loans": lambda: F.lit(1),
+    "amounts": lambda: C("loan_amnt"),
+    "closed": lambda: F.when(C("is_closed") == 1, 1),
+    "defaulted": lambda: F.when(C("is_default") == 1, 1),
+    "high_risk": lambda: F.when(C("risk_segment") == HIGH_RISK, 1),
+}
+
+#: What is added up.
+SUMS: dict[str, Callable[[], Column]] = {
+    "funded": lambda: C("funded_amnt"),
+    "interest": lambda: C("total_rec_int"),
+    "amount": lambda: C("loan_amnt"),
+    "profit": lambda: C("net_profit"),
+    "funded_closed": lambda: F.when(C("is_closed") == 1, C("funded_amnt")),
+    "rate_by_funding": lambda: C("int_rate") * C("funded_amnt"),
+    "principal_lost": lambda: F.when(C("is_default") == 1, C("funded_amnt") - C("total_rec_prncp")),
+    "funded_long_term": lambda: F.when(C("term_months") == 60, C("funded_amnt")),
+}
+
+Sums = Callable[[str], Column]
+
 
-def loans() -> Column:
-    return F.count(F.lit(1))
+def over_loans(name: str) -> Column:
+    """A sum or count over loan rows; sums are exact decimals."""
+    if name in COUNTS:
+        return F.count(COUNTS[name]())
+    return F.sum(SUMS[name]().cast(SUM_DECIMAL))
 
 
-def total_funded() -> Column:
-    return exact_sum("funded_amnt")
+def over_sums(name: str) -> Column:
+    """The same over rows that hold stored sums under their names."""
+    return F.coalesce(F.sum(name), F.lit(0)) if name in COUNTS else F.sum(name)
 
 
-def interest_income() -> Column:
-    return exact_sum("total_rec_int")
+def loans(of: Sums = over_loans) -> Column:
+    return of("all_loans")
 
 
-def avg_loan_amount() -> Column:
-    return exact_avg("loan_amnt")
+def total_funded(of: Sums = over_loans) -> Column:
+    return of("funded").cast("double")
 
 
-def closed_loans() -> Column:
-    return F.count_if(C("is_closed") == 1)
+def interest_income(of: Sums = over_loans) -> Column:
+    return of("interest").cast("double")
 
 
-def defaulted_loans() -> Column:
-    return F.count_if(C("is_default") == 1)
+def avg_loan_amount(of: Sums = over_loans) -> Column:
+    return ratio(of("amount"), of("amounts"))
 
 
-def default_rate() -> Column:
-    return ratio(defaulted_loans(), closed_loans())
+def closed_loans(of: Sums = over_loans) -> Column:
+    return of("closed")
 
 
-def net_profit() -> Column:
-    return exact_sum("net_profit")
+def defaulted_loans(of: Sums = over_loans) -> Column:
+    return of("defaulted")
 
 
-def closed_funded() -> Column:
-    return exact_sum(F.when(C("is_closed") == 1, C("funded_amnt")))
+def default_rate(of: Sums = over_loans) -> Column:
+    return ratio(of("defaulted"), of("closed"))
 
 
-def roi() -> Column:
-    return ratio(net_profit(), closed_funded())
+def net_profit(of: Sums = over_loans) -> Column:
+    return of("profit").cast("double")
 
 
-def weighted_int_rate() -> Column:
+def closed_funded(of: Sums = over_loans) -> Column:
+    return of("funded_closed").cast("double")
+
+
+def roi(of: Sums = over_loans) -> Column:
+    return ratio(of("profit"), of("funded_closed"))
+
+
+def weighted_int_rate(of: Sums = over_loans) -> Column:
     """Funding-weighted rate as a fraction: 13.38 percent gives 0.1338."""
-    return ratio(exact_sum(C("int_rate") * C("funded_amnt")), total_funded()) / F.lit(100.0)
+    return ratio(of("rate_by_funding"), of("funded")) / F.lit(100.0)
 
 
-def high_risk_share() -> Column:
-    return ratio(F.count_if(C("risk_segment") == HIGH_RISK), loans())
+def high_risk_share(of: Sums = over_loans) -> Column:
+    return ratio(of("high_risk"), of("all_loans"))
 
 
-def gross_loss() -> Column:
+def gross_loss(of: Sums = over_loans) -> Column:
     """Principal lost on defaults before recoveries."""
-    return exact_sum(F.when(C("is_default") == 1, C("funded_amnt") - C("total_rec_prncp")))
+    return of("principal_lost").cast("double")
 
 
-def loss_rate() -> Column:
-    return ratio(gross_loss(), closed_funded())
+def loss_rate(of: Sums = over_loans) -> Column:
+    return ratio(of("principal_lost"), of("funded_closed"))
 
 
-def long_term_share() -> Column:
+def long_term_share(of: Sums = over_loans) -> Column:
     """Share of funding on 60-month loans."""
-    return ratio(exact_sum(F.when(C("term_months") == 60, C("funded_amnt"))), total_funded())
+    return ratio(of("funded_long_term"), of("funded"))
 
 
 def avg_int_rate() -> Column:
@@ -87,8 +126,8 @@ def avg_int_rate() -> Column:
     return exact_avg("int_rate")
 
 
-# Every named measure, in the order a full measure table lists them.
-MEASURES: dict[str, Callable[[], Column]] = {
+# Every named measure of loans alone, in the order a full measure table lists them.
+MEASURES: dict[str, Callable[..., Column]] = {
     "loans": loans,
     "total_funded": total_funded,
     "interest_income": interest_income,
@@ -107,6 +146,14 @@ MEASURES: dict[str, Callable[[], Column]] = {
 }
 
 
-def measure_columns(*names: str) -> list[Column]:
+def measure_columns(*names: str, of: Sums = over_loans) -> list[Column]:
     """Aggregate columns for the named measures, each aliased to its name."""
-    return [MEASURES[n]().alias(n) for n in names]
+    return [MEASURES[n](of).alias(n) for n in names]
+
+
+def sums_of(*names: str) -> list[str]:
+    """The sums and counts that the named measures are made of."""
+    found: dict[str, Column] = {}
+    for name in names:
+        MEASURES[name](lambda part: found.setdefault(part, F.lit(0)))
+    return list(found)

@@ -52,7 +52,8 @@ def merge_versions(records: DataFrame, file_rows: DataFrame) -> DataFrame:
     rows the greatest ``(file_name, line_no)`` wins.  ``versions`` counts the
     distinct ``record_ts`` of the id over both inputs; ``source`` tells where
     the kept row came from.  File rows lack ``funded_amnt_inv``, ``pymnt_plan``,
-    ``desc`` and ``application_type``; those are null for them.  The result
+    ``desc`` and ``application_type``; those are null for them.  File rows without an id
+    name no loan and are left out.  The result
     depends only on the set of rows, so merging the same files again, or
     after a stop, gives the same table.  Both inputs meet in one shuffle on id.
     """
@@ -64,7 +65,7 @@ def merge_versions(records: DataFrame, file_rows: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("_line"),
     )
     file_cols = set(file_rows.columns)
-    file_side = file_rows.select(
+    file_side = file_rows.where(F.col("id").isNotNull()).select(
         *[
             F.col(c) if c in file_cols else F.lit(None).cast(records.schema[c].dataType).alias(c)
             for c in LOAN_RECORD_COLUMNS

@@ -70,6 +70,22 @@ def approx_distinct_job_titles(clean_with_titles: DataFrame, rsd: float = DISTIN
     )
 
 
+def frequent_job_titles(clean_with_titles: DataFrame, share: float = 0.01) -> DataFrame:
+    """Job titles that at least ``share`` of a state's borrowers with a title have.
+
+    Every task keeps a sketch of a fixed size for each state, which counts frequent titles
+    and forgets rare ones; sketches are merged, so no task ever holds all titles.  A count is
+    off by a fiftieth of ``share`` at most, and the border lies a twentieth below ``share``, so
+    no frequent title is missed.
+    """
+    tracked = max(1000, round(180 / share))
+    rows = clean_with_titles.select(F.coalesce("addr_state", F.lit(UNKNOWN)).alias("state"), normalise_text(C("emp_title")).alias("_t"))
+    top = F.expr(f"approx_top_k(_t, {min(tracked, round(1.2 / share))}, {tracked})")
+    found = rows.where(C("_t").isNotNull()).groupBy("state").agg(F.count("_t").alias("titled_loans"), top.alias("_top"))
+    titles = found.select("state", "titled_loans", F.inline("_top").alias("title", "loans"))
+    return titles.where(C("loans") >= 0.95 * share * C("titled_loans")).select("state", "title", "loans", "titled_loans")
+
+
 def auc_from_counts(counts: DataFrame, score: str = "score", positives: str = "pos", negatives: str = "neg") -> DataFrame:
     """Area under the ROC curve from counts of positives and negatives per score value.
 

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from loanbook.operators import clean as clean_ops
 from loanbook.operators import history, quality, star
+from loanbook.operators.asof import valid_before
 from loanbook.operators.budget import budget_monthly as build_budget_monthly
 from loanbook.operators.budget import monthly_funded as build_monthly_funded
+from loanbook.operators.sampling import priority_sample
 from loanbook.operators.sampling import stratified_sample as draw_sample
 from loanbook.operators.upsert import current_loans as collapse_versions
 from loanbook.operators.upsert import merge_versions
-from loanbook.plans import analytics, dashboard, lending, monitoring, reports
+from loanbook.plans import analytics, dashboard, forecast, lending, monitoring, periods, profiles, reports
 from loanbook.plans import model as model_ops
 from loanbook.session import work_dir
 from loanbook.sources import loan_files as loan_files_ops
@@ -360,6 +362,26 @@ def measures_by_grade_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.measures_by_grade_year(scored_stage(spark, data_dir))
 
 
+def measures_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All named measures for every month, quarter, year and grade, the budget and last year's funding included."""
+    return periods.measures_by_period(scored_stage(spark, data_dir), by=["grade"])
+
+
+def default_rate_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate and return of every kind of borrower, with subtotals at every level."""
+    return profiles.default_rate_by_profile(clean_stage(spark, data_dir))
+
+
+def approval_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who gets approved against how like borrowers repay."""
+    return profiles.approval_by_profile(clean_stage(spark, data_dir), tables.loan_rejections(spark, data_dir))
+
+
+def break_even_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The interest rate that each sub-grade and term would have needed to lose nothing."""
+    return profiles.break_even_rates(clean_stage(spark, data_dir))
+
+
 # ------------------------------------------------------- delivered files
 
 
@@ -404,8 +426,7 @@ def loan_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 def merged_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered versions merged with accepted file rows that name a loan."""
-    accepted = loan_files_ops.accepted_rows(_judged(spark, data_dir)).where(C("id").isNotNull())
-    return merge_versions(tables.loan_records(spark, data_dir), accepted)
+    return merge_versions(tables.loan_records(spark, data_dir), loan_files_ops.accepted_rows(_judged(spark, data_dir)))
 
 
 def merge_loan_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -541,6 +562,33 @@ def default_probability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_ops.default_probability(model, open_loans).select("id", "p_default")
 
 
+def vintage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final default rate of every issue year as forecast now, and as it would have been at the end of 2015."""
+    return forecast.vintage_forecast(clean_stage(spark, data_dir, keep=("last_pymnt_d",)))
+
+
+def bills_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bill with the state of its loan as it was known on the due day."""
+    bills = tables.loan_payments(spark, data_dir).where(C("due_on").isNotNull())
+    bills = bills.select("id", "payment_no", "due_on", C("paid_on").isNull().alias("missed"))
+    bills = bills.withColumn("_next_day", F.date_add("due_on", 1).cast("timestamp"))
+    known = valid_before(
+        bills, tables.loan_records(spark, data_dir), "id", "_next_day", "record_ts", ["loan_status", "out_prncp"], ["payment_no"]
+    )
+    return known.select("id", "payment_no", "due_on", "missed", C("record_ts").alias("known_since"), "loan_status", "out_prncp")
+
+
+def funding_weighted_sample(spark: SparkSession, data_dir: str, k: int = 5000) -> DataFrame:
+    """A small sample of loans whose weighted totals estimate those of the whole book."""
+    loans = clean_stage(spark, data_dir).where(C("funded_amnt") > 0).select("id", "grade", "funded_amnt")
+    return priority_sample(loans, "funded_amnt", k)
+
+
+def frequent_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job titles that at least one in a hundred borrowers of a state have."""
+    return analytics.frequent_job_titles(clean_stage(spark, data_dir, keep=("emp_title",)))
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_transitions(tables.loan_records(spark, data_dir))
 

@@ -20,7 +20,8 @@ from loanbook.functions.numeric import exact_sum, ratio
 C = F.col
 
 
-def _slice(df: DataFrame, slicers: Mapping[str, object]) -> DataFrame:
+def slice_rows(df: DataFrame, slicers: Mapping[str, object]) -> DataFrame:
+    """Rows with the chosen value, or one of the chosen values, in every named column."""
     for column, value in slicers.items():
         if isinstance(value, (list, tuple, set)):
             df = df.where(C(column).isin(list(value)))
@@ -40,7 +41,7 @@ def evaluate(
 
     Slicers on columns in ``ignore`` do not filter this result.
     """
-    sliced = _slice(loans, {c: v for c, v in (slicers or {}).items() if c not in ignore})
+    sliced = slice_rows(loans, {c: v for c, v in (slicers or {}).items() if c not in ignore})
     cols = measure_columns(*measures)
     if by:
         return sliced.groupBy(*by).agg(*cols)
@@ -60,11 +61,11 @@ def funded_last_year(
     """
     slicers = dict(slicers or {})
     year_slice = slicers.pop(year_col, None)
-    base = _slice(loans, slicers)
+    base = slice_rows(loans, slicers)
     per_year = base.groupBy(C(year_col).alias("_y"), *by).agg(exact_sum("funded_amnt").alias("funded_ly"))
     shifted = per_year.withColumn(year_col, (C("_y") + 1).cast("int")).drop("_y")
     if year_slice is not None:
-        shifted = _slice(shifted, {year_col: year_slice})
+        shifted = slice_rows(shifted, {year_col: year_slice})
     return shifted
 
 

@@ -79,9 +79,11 @@ def refresh_portfolio(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     rows = run.table("landing/loan_rows", lambda: loan_files.accepted_rows(judged))
 
     def unparseable():
-        bad = rows.where(unparseable_term_or_month(rows))
-        reason = F.when(C("term").isNotNull() & ~C("term").rlike(r"\d"), F.lit("term")).otherwise(F.lit("issue_d"))
-        return bad.select("file_name", "line_no", "id", "term", "issue_d", F.lit("bad_value").alias("reason"), reason.alias("bad_column"))
+        bad = rows.where(C("id").isNull() | unparseable_term_or_month(rows))
+        bad_term = C("term").isNotNull() & ~C("term").rlike(r"\d")
+        column = F.when(C("id").isNull(), "id").when(bad_term, "term").otherwise("issue_d")
+        reason = F.when(C("id").isNull(), "no_id").otherwise("bad_value")
+        return bad.select("file_name", "line_no", "id", "term", "issue_d", reason.alias("reason"), column.alias("bad_column"))
 
     run.table("landing/unparseable_rows", unparseable)
     good_rows = rows.where(~unparseable_term_or_month(rows))
@@ -122,10 +124,10 @@ def refresh_portfolio(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
 
 
 def check_clean(clean: DataFrame) -> None:
-    """Raise ``DataCheckError`` when a loan is in the clean table twice."""
-    dupes = clean.agg((F.count(F.lit(1)) - F.count_distinct("id")).alias("d")).first().d
-    if dupes:
-        raise DataCheckError(f"{dupes} duplicate loan ids in the clean table")
+    """Raise ``DataCheckError`` when a loan is in the clean table twice or has no id."""
+    found = clean.agg(F.count_if(C("id").isNull()).alias("nameless"), (F.count("id") - F.count_distinct("id")).alias("dupes")).first()
+    if found.nameless or found.dupes:
+        raise DataCheckError(f"{found.dupes} duplicate loan ids and {found.nameless} loans without an id in the clean table")
 
 
 def check_sizes(clean: DataFrame, fact: DataFrame) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanbook.functions.parsing import MONTH_PATTERN
 from loanbook.operators import quality
 from loanbook.plans import pipeline
-from loanbook.sources import store
+from loanbook.sources import loan_files, store, tables
 
 
 def test_refresh_is_repeatable(spark, sf0001):
@@ -56,3 +56,20 @@ def test_stopped_refresh_resumes_from_unfinished_stage(spark, sf0001, monkeypatc
     assert store.committed_versions(spark, f"{out}/merged_loans") == finished
     assert store.current_version(spark, f"{out}/reports/vintage") is not None
     assert totals.rows > 0
+
+
+def test_a_delivered_line_without_an_id_changes_no_total(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = tables.loan_files(spark, sf0001)
+    # An otherwise valid line, made up for the test by taking away its id.
+    accepted = loan_files.accepted_rows(loan_files.judged_lines(files)).select("file_name", "line_no")
+    one = files.join(accepted, ["file_name", "line_no"]).orderBy("file_name", "line_no").limit(1)
+    nameless = one.select("file_name", F.lit(10**6).cast("long").alias("line_no"), F.regexp_replace("line", "^[0-9]+", "").alias("line"))
+    files.unionByName(nameless.union(nameless.withColumn("line_no", F.col("line_no") + 1))).write.parquet(f"{folder}/loan_files.parquet")
+    tables.loan_records(spark, sf0001).write.parquet(f"{folder}/loan_records.parquet")
+    with_line = pipeline.refresh_portfolio(spark, folder, f"{folder}/out").first()
+    assert tuple(with_line) == tuple(pipeline.refresh_portfolio(spark, sf0001, f"{folder}/other").first())
+    kept = store.read_current(spark, f"{folder}/out/landing/unparseable_rows").where("reason = 'no_id'").collect()
+    assert [(r.id, r.bad_column) for r in kept] == [(None, "id")] * 2
+    with pytest.raises(pipeline.DataCheckError, match="0 duplicate loan ids and 1 loans without an id"):
+        pipeline.check_clean(spark.createDataFrame([(1,), (None,)], "id long"))
