@@ -5,7 +5,8 @@ lattice names its cell; E8 has the densest packing there, so its cells are nearl
 A vector is filed under its own cell and the three neighbouring ones that it is closest
 to, in three tables with projections of their own.  Two vectors with a cosine of 0.98
 miss each other in one table once in 18 times, and in all three once in 5,000.  Vectors
-that share a cell are compared exactly.
+that share a cell are compared exactly.  Equal vectors are one with a number of copies, so
+a common one costs no more than any other.
 """
 
 from __future__ import annotations
@@ -79,14 +80,15 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _filed(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
-    """A row for each vector and cell: the cell's key alone or with the vector's id, group and components."""
+    """A row for each vector and cell: the cell's key alone or with the vector's node, group, copies and components."""
     for batch in batches:
         for i in range(0, batch.num_rows, 2_000):
             part = batch.slice(i, 2_000)
-            keys = cells(_unit(_vectors(part.column(2))), part.column(1).to_numpy()).reshape(part.num_rows, -1)
+            keys = cells(_unit(_vectors(part.column(3))), part.column(1).to_numpy()).reshape(part.num_rows, -1)
             row = pa.array(np.repeat(np.arange(part.num_rows), keys.shape[1]))
             others = [c.take(row) for c in part.columns] if whole else []
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), *others], ["key", "id", "group", "vector"][: 1 + len(others)])
+            names = ["key", "node", "group", "copies", "vector"]
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), *others], names[: 1 + len(others)])
 
 
 def _pairs(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -115,7 +117,7 @@ def _compared(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Re
             rows = table.combine_chunks().to_batches()[0] if table.num_rows else None
         if rows is None:
             continue
-        key, first, second, block, ids, group = (rows.column(i).to_numpy() for i in range(6))
+        key, first, second, block, nodes, group, copies = (rows.column(i).to_numpy() for i in range(7))
         new = np.r_[True, (key[1:] != key[:-1]) | (first[1:] != first[:-1]) | (second[1:] != second[:-1])]
         edge = np.flatnonzero(np.r_[new, True])
         if batch is not None:
@@ -123,12 +125,12 @@ def _compared(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Re
             rest = rows.slice(edge[-1])
         if len(edge) < 2:
             continue
-        vectors = _vectors(rows.column(6).slice(0, edge[-1]))
+        vectors = _vectors(rows.column(7).slice(0, edge[-1]))
         length = np.linalg.norm(vectors, axis=1)
         links = []
         for a, b in _pairs(edge[:-1], edge[1:]):
             # Pairs within one block are compared where that block meets itself.
-            own = (ids[a] != ids[b]) & ((first[a] == second[a]) | (block[a] != block[b]))
+            own = (first[a] == second[a]) | (block[a] != block[b])
             a, b = a[own], b[own]
             near = np.einsum("ij,ij->i", vectors[a], vectors[b]) / (length[a] * length[b]) >= least
             a, b = a[near], b[near]
@@ -142,11 +144,11 @@ def _compared(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Re
                 links.append((a[counted], b[counted]))
         if links:
             a, b = (np.concatenate(side) for side in zip(*links))
-            count = np.bincount(np.r_[a, b], minlength=edge[-1])
+            count = np.bincount(np.r_[a, b], copies[np.r_[b, a]], edge[-1]).astype(np.int64)
             root = _merged(np.arange(edge[-1]), a, b)
             linked = np.flatnonzero(count)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[linked]), pa.array(ids[root[linked]]), pa.array(count[linked])], ["id", "other", "n"]
+                [pa.array(nodes[linked]), pa.array(nodes[root[linked]]), pa.array(count[linked])], ["node", "other", "n"]
             )
 
 
@@ -158,8 +160,8 @@ def near_duplicate_vectors(
     Ids are whole numbers.  ``n_links`` counts the other vectors linked directly;
     ``component_id`` is the smallest id that links reach, the row's own included, and
     ``kept`` marks the row that has it.  Vectors that are null, zero, or hold a null or
-    non-finite component link with nothing, nor do rows with a null group.  Rows with the
-    same id do not link with each other, and each counts for the others.
+    non-finite component link with nothing, nor do rows with a null group.  Repeated rows
+    are vectors of their own, each linked with the others.
     """
     rows = vectors.select(
         F.col(f"`{id_col}`").cast("long").alias("id"),
@@ -169,30 +171,39 @@ def near_duplicate_vectors(
     )
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.col("grouped") & F.col("id").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0)
-    usable = rows.where(usable).select("id", "group", "vector")
+    vectors = rows.where(usable).groupBy("group", "vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    distinct = stored(vectors.withColumn("node", F.monotonically_increasing_id()))
+    nodes = distinct.select("node", "group", "copies", "vector")
     crowded = stored(
-        usable.mapInArrow(lambda batches: _filed(batches, False), "key long")
+        nodes.mapInArrow(lambda batches: _filed(batches, False), "key long")
         .groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_ROWS)
         .select("key", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks"))
     )
-    filed = usable.mapInArrow(lambda batches: _filed(batches, True), "key long, id long, group long, vector array<double>")
+    filed = nodes.mapInArrow(lambda batches: _filed(batches, True), "key long, node long, group long, copies long, vector array<double>")
     blocks = F.coalesce("blocks", F.lit(1))
-    own = filed.join(crowded, "key", "left").withColumns(
-        {"blocks": blocks, "block": F.pmod(F.xxhash64("id", "vector"), blocks)}
-    )
+    own = filed.join(crowded, "key", "left").withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("node"), blocks)})
     met = own.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        "key", F.least("block", "met").alias("first"), F.greatest("block", "met").alias("second"), "block", "id", "group", "vector"
+        "key", F.least("block", "met").alias("first"), F.greatest("block", "met").alias("second"), "block", "node", "group", "copies", "vector"
     )
     keys = ["key", "first", "second"]
     compared = stored(
-        met.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(lambda b: _compared(b, least), "id long, other long, n long")
+        met.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(lambda b: _compared(b, least), "node long, other long, n long")
+    )
+    counts = compared.groupBy("node").agg(F.sum("n").alias("n"))
+    groups = stored(components(compared.select("node", "other")))
+    smallest = groups.join(distinct, "node").groupBy("root").agg(F.min("first").alias("smallest"))
+    named = stored(
+        distinct.join(counts, "node", "left").join(groups.join(smallest, "root"), "node", "left").select(
+            "group", "vector",
+            (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).cast("long").alias("n_links"),
+            F.coalesce("smallest", "first").alias("component"),
+        )
     )
-    counts = compared.groupBy("id").agg(F.sum("n").alias("n_links"))
-    groups = stored(components(compared.select("id", "other")).join(counts.withColumnRenamed("id", "node"), "node"))
-    component = F.coalesce("root", "id")
-    return rows.join(groups, rows.id == groups.node, "left").select(
+    found = rows.where(usable).join(named, ["group", "vector"]).select("id", "n_links", "component")
+    others = rows.where(~F.coalesce(usable, F.lit(False))).select("id", F.lit(0).cast("long"), "id")
+    return found.union(others).select(
         F.col("id").alias(id_col),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        component.alias("component_id"),
-        F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"),
+        "n_links",
+        F.col("component").alias("component_id"),
+        F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept"),
     )

@@ -29,6 +29,7 @@ from loanbook.session import shared_root
 MEMBER = b"\x1f\x8b\x08"
 SPLIT_BYTES = 64 << 20
 CHUNK_BYTES = 1 << 20
+PIECE_BYTES = 1 << 16
 PAGE = "urn:page:"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
@@ -100,44 +101,66 @@ def write_pages(
     return stored(marked.select("id", "url", "payload", "first").mapInArrow(write, "path string, bytes long"))
 
 
-def _members(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
-    """The decoded members of WARC records that start in bytes ``start`` to ``end`` of a file."""
-    file.seek(start)
-    buffer, at = b"", start  # ``at``: the place of the buffer's first byte in the file
-    while at < end:
-        found = buffer.find(MEMBER)
-        if found < 0:
-            more = file.read(CHUNK_BYTES)
-            skipped = max(0, len(buffer) - len(MEMBER) + 1)
-            buffer, at = buffer[skipped:] + more, at + skipped
-            if not more:
-                return
-            continue
-        buffer, at = buffer[found:], at + found
-        if at >= end:
+class _Bytes:
+    """A file read in chunks from any place on."""
+
+    def __init__(self, file: pa.NativeFile):
+        self.file, self.start, self.chunk = file, 0, b""
+
+    def after(self, place: int, least: int = 1) -> memoryview:
+        """The bytes from ``place`` on, ``least`` or more of them unless the file ends before."""
+        if not self.start <= place <= self.start + len(self.chunk) - least:
+            self.file.seek(place)
+            self.start, self.chunk = place, self.file.read(CHUNK_BYTES)
+        return memoryview(self.chunk)[place - self.start :]
+
+    def find(self, place: int) -> int:
+        """Where the next gzip member may start, or the end of the file."""
+        while len(ahead := self.after(place, len(MEMBER))) >= len(MEMBER):
+            found = self.chunk.find(MEMBER, place - self.start)
+            if found >= 0:
+                return self.start + found
+            place += len(ahead) - len(MEMBER) + 1
+        return place + len(ahead)
+
+
+def _record(source: _Bytes, place: int) -> tuple[bytes | None, int, bool]:
+    """The decoded member at a place, if it is whole, where it ends, and whether it begins like a WARC record."""
+    decoder, parts, fits = zlib.decompressobj(31), [], False
+    try:
+        while not decoder.eof and len(ahead := source.after(place)[:PIECE_BYTES]):
+            parts.append(decoder.decompress(ahead))
+            place += len(ahead)
+            if not fits and sum(map(len, parts)) >= 5:
+                fits = b"".join(parts).startswith(b"WARC/")
+                if not fits:
+                    break
+    except zlib.error:
+        return None, place, fits
+    whole = fits and decoder.eof
+    return b"".join(parts) if whole else None, place - len(decoder.unused_data), fits
+
+
+def _members(file: pa.NativeFile, start: int, end: int) -> Iterator[tuple[int, bytes | None]]:
+    """(place, decoded member) of the records that start in bytes ``start`` to ``end`` of a file; None if damaged.
+
+    Another record is due where one ends, so a record is also missed if its first bytes are
+    damaged.  If that is where the next range begins, the range before it tells.
+    """
+    source, place, due = _Bytes(file), start, start == 0
+    while due or place < end:
+        if not due:
+            place = source.find(place)
+        if not len(source.after(place)) or not due and place >= end:
+            return
+        data, stop, fits = _record(source, place)
+        if place >= end:
+            if not fits:
+                yield place, None
             return
-        decoder, parts, ahead, fits = zlib.decompressobj(31), [], buffer, None
-        taken = len(buffer)
-        try:
-            while not decoder.eof and ahead:
-                parts.append(decoder.decompress(ahead))
-                if fits is None and sum(map(len, parts)) >= 5:
-                    fits = b"".join(parts).startswith(b"WARC/")
-                    if not fits:
-                        break
-                if not decoder.eof:
-                    ahead = file.read(CHUNK_BYTES)
-                    buffer += ahead if not fits else b""
-                    taken += len(ahead)
-        except zlib.error:
-            fits = False
-        if fits and decoder.eof:
-            buffer, at = decoder.unused_data, at + taken - len(decoder.unused_data)
-            yield b"".join(parts)
-        elif fits:
-            raise ValueError(f"the archive ends within the record at byte {at}")
-        else:
-            buffer, at = buffer[1:], at + 1
+        if data is not None or fits or due:
+            yield place, data
+        place, due = (place + 1, False) if data is None else (stop, True)
 
 
 def parse(data: bytes) -> dict:
@@ -152,9 +175,10 @@ def parse(data: bytes) -> dict:
 def read_pages(spark: SparkSession, files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The records of WARC ``files`` (path, bytes), each file read in ranges of ``split_bytes``.
 
-    Returns (page_id, url, record_type, refers_to, payload_bytes, payload_digest, payload).
-    A revisit has the size and digest of the payload that it refers to, and a null payload.
-    A stored payload that does not match its digest stops the read.
+    Returns (page_id, url, record_type, refers_to, payload_bytes, payload_digest, payload,
+    path, offset).  A revisit has the size and digest of the payload that it refers to, and a
+    null payload.  A damaged record has the type ``damaged`` and tells only its path and
+    offset; all records around it are read.
     """
     last = F.greatest(F.col("bytes") - 1, F.lit(0))
     ranges = files.select("path", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(split_bytes).cast("long"))).alias("start"))
@@ -168,11 +192,12 @@ def read_pages(spark: SparkSession, files: DataFrame, split_bytes: int = SPLIT_B
                 system, place = FileSystem.from_uri(path)
                 found, held = [], 0
                 with system.open_input_file(place) as file:
-                    for data in _members(file, start, start + split_bytes):
-                        r = parse(data)
-                        digest, whole = r["WARC-Payload-Digest"].removeprefix("sha1:"), r["WARC-Type"] == "response"
-                        if whole and base64.b32encode(hashlib.sha1(r["payload"]).digest()).decode() != digest:
-                            raise ValueError(f"{path}: the payload of {r['WARC-Record-ID']} does not match its digest")
+                    for offset, data in _members(file, start, start + split_bytes):
+                        r = parse(data) if data is not None else {}
+                        digest, whole = r.get("WARC-Payload-Digest", "").removeprefix("sha1:"), r.get("WARC-Type") == "response"
+                        if not r or whole and base64.b32encode(hashlib.sha1(r["payload"]).digest()).decode() != digest:
+                            found.append({"record_type": "damaged", "path": path, "offset": offset})
+                            continue
                         number = lambda field: int(v) if (v := r.get(field, "").strip("<>").removeprefix(PAGE)) else None
                         found.append(
                             {
@@ -183,6 +208,8 @@ def read_pages(spark: SparkSession, files: DataFrame, split_bytes: int = SPLIT_B
                                 "payload_bytes": r["size"],
                                 "payload_digest": digest,
                                 "payload": r["payload"] if whole else None,
+                                "path": path,
+                                "offset": offset,
                             }
                         )
                         held += len(data)
@@ -194,12 +221,13 @@ def read_pages(spark: SparkSession, files: DataFrame, split_bytes: int = SPLIT_B
     text, number = pa.string(), pa.int64()
     schema = pa.schema(
         {"page_id": number, "url": text, "record_type": text, "refers_to": number, "payload_bytes": number,
-         "payload_digest": text, "payload": pa.binary()}
+         "payload_digest": text, "payload": pa.binary(), "path": text, "offset": number}
     )
     dealt = ranges.repartition(max(1, ranges.count()), "path", "start")
     return dealt.mapInArrow(
         read,
-        "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary",
+        "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary, "
+        "path string, offset long",
     )
 
 

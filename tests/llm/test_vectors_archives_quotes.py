@@ -7,6 +7,8 @@ import hashlib
 import tempfile
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from loanbook.llm import e8, kdtree, quotes, warc
 
@@ -82,6 +84,42 @@ def test_archives_round_trip_from_any_split(spark):
     assert warc.read_pages(spark, empty).count() == 0
 
 
+@pytest.mark.parametrize(("large", "splits"), [(0, (150, 1 << 20)), (3 << 20, (1_000_003, 1 << 26))])
+def test_damaged_records_are_told_and_lose_no_others(spark, large, splits):
+    rng = np.random.default_rng(4)
+    # Made-up pages; the third one may fill several chunks even when packed.
+    html = [f"page {i} " * 20 for i in range(6)]
+    html[2] = rng.integers(33, 126, large).astype(np.uint8).tobytes().decode()
+    files, starts, size = [], [0], 0
+    records = [warc.record(i, "u", text.encode(), None, "1970-01-01T00:00:00Z") for i, text in enumerate(html)]
+    for member in records:
+        size += len(member)
+        starts.append(size)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for hurt in (0, 2, 3, 5):
+        # In its first bytes, its header, its middle and its checksum.
+        for n, at in enumerate((0, 2, 12, len(records[hurt]) // 2, len(records[hurt]) - 6)):
+            data = bytearray(b"".join(records))
+            data[starts[hurt] + at] ^= 0xFF
+            files.append((f"file://{folder}/{hurt}-{n}.warc.gz", len(data), hurt))
+            with open(f"{folder}/{hurt}-{n}.warc.gz", "wb") as file:
+                file.write(data)
+    table = spark.createDataFrame([f[:2] for f in files], "path string, bytes long")
+    for split in splits:
+        found = warc.read_pages(spark, table, split).drop("payload").collect()
+        for path, _, hurt in files:
+            own = [r for r in found if r.path == path]
+            assert sorted(r.page_id for r in own if r.record_type == "response") == [i for i in range(6) if i != hurt]
+            assert [r.offset for r in own if r.record_type == "damaged"] == [starts[hurt]], (path, split)
+
+
+def test_equal_vectors_cost_no_pairs(spark):
+    same = spark.range(100_000).select(F.col("id").alias("vec_id"), F.array(*map(F.lit, [1.0, 2.0, 3.0])).alias("embedding"), F.lit(1).alias("label"))
+    other = spark.createDataFrame([(-5, [1.0, 2.0, 3.001], 1), (-7, [3.0, -2.0, 0.0], 1)], "vec_id long, embedding array<double>, label int")
+    found = e8.near_duplicate_vectors(same.union(other)).groupBy("n_links", "component_id", "kept").count().collect()
+    assert {tuple(r) for r in found} == {(100_000, -5, False, 100_000), (100_000, -5, True, 1), (0, -7, True, 1)}
+
+
 def test_quotes_link_replies(spark):
     # Messages made up for the test.
     rows = [
