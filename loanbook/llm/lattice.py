@@ -9,9 +9,9 @@ out once, however often it occurs.
 The vocabulary's scores are first fitted to the corpus: one backward pass gives every
 piece's expected number of uses among the distinct training words.  A word seen in
 training also has an arc of its own across its lattice, weighted by its count less a
-discount, which is what the spelled paths share.  All this is kept for each large
-language of the training texts, and a text's probability is the sum over languages; the
-language column itself is not looked at when texts are scored.
+discount, which is what the spelled paths share.  All this is kept for each language of
+the training texts, and a text's probability is the sum over languages, weighted by their
+texts; the language column itself is not looked at when texts are scored.
 """
 
 from __future__ import annotations
@@ -31,11 +31,10 @@ from loanbook.llm.vocabulary import MARK
 DISCOUNT = 0.75
 #: Share of what the discounts leave that goes to the word's count in all languages.
 SHARED = 0.4
-#: Languages with at least this share of the training texts are told apart, 20 at most.
-LEAST_LANGUAGE = 0.05
+#: The languages with most texts have models of their own, all others one together.
+LANGUAGES = 20
 #: Words that make up at least this share of all, and are thus no more than 100,000, are known to every task.
 COMMON = 1e-5
-LONGEST_PIECE = 16
 WORDS_AT_ONCE = 50_000
 
 
@@ -47,10 +46,11 @@ class Lattice:
         for text, score in scores.items():
             single = len(text) == 6 and text.startswith("<0x")
             piece = text.replace(MARK, " ").encode()
-            if not single and len(piece) <= LONGEST_PIECE and piece == piece.lower():
+            if not single and piece == piece.lower():
                 pieces[piece] = max(pieces.get(piece, 0), float(np.exp(score)))
         chances = np.array(list(pieces.values()))
         self.start = np.log(chances / chances.sum())
+        self.longest = max(map(len, pieces))
         known = {}
         for number, piece in enumerate(pieces):
             for size in range(1, len(piece)):
@@ -80,7 +80,7 @@ class Lattice:
         sizes = np.fromiter(map(len, distinct), np.int64, len(distinct)) + 2
         at, hashes = np.arange(len(flat)), np.zeros(len(flat), np.uint64)
         found = []
-        for length in range(LONGEST_PIECE):
+        for length in range(self.longest):
             inside = at + length < len(flat)
             at, hashes = at[inside], hashes[inside]
             byte = flat[at + length]
@@ -175,7 +175,7 @@ def text_scores(
     lattice = Lattice(scores)
     texts = rows.where("learn").groupBy("language").agg(F.count("*").alias("n"))
     n_texts = texts.agg(F.sum("n")).first()[0] or 0
-    large = texts.where(F.col("language").isNotNull() & (F.col("n") >= LEAST_LANGUAGE * n_texts)).collect()
+    large = texts.where(F.col("language").isNotNull()).orderBy(F.desc("n"), "language").limit(LANGUAGES).collect()
     languages = {r.language: i for i, r in enumerate(sorted(large, key=lambda r: r.language))}
     prior = np.array([*(r.n for r in sorted(large, key=lambda r: r.language)), n_texts - sum(r.n for r in large)]) + 0.5
     count = [f"c{i}" for i in range(len(prior))]

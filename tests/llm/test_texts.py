@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, normalizers
 
-from loanbook.llm import lattice, mixing, packing, simhash, token_counts, toxicity
+from loanbook.llm import lattice, mixing, packing, simhash, token_counts, toxicity, vocabulary
 from loanbook.llm.shared import components
 from loanbook.llm.vocabulary import unigram_scores
 
@@ -193,22 +193,43 @@ def test_token_counts_equal_the_tokenizer_s(spark, docs, none, space_runs):
 
 
 def test_lattice_sums_all_splits():
-    small = lattice.Lattice({"▁a": -1.0, "b": -2.0, "▁ab": -1.5, "ab": -2.5, "a": -2.0, "▁": -3.0})
-    words = [b"ab", b"abab", b"b", b"\xc3\xbcber", b"b" * 300]
-    pieces = {p: s for p, s in zip([*(bytes([b]) for b in range(256)), b" a", b" ab", b"ab"], small.start)}
+    small = lattice.Lattice({"▁a": -1.0, "b": -2.0, "▁ab": -1.5, "ab": -2.5, "a": -2.0, "▁": -3.0, "▁является": -4.0})
+    words = [b"ab", b"abab", b"b", b"\xc3\xbcber", "является".encode(), b"b" * 300]
+    pieces = {p: s for p, s in zip([*(bytes([b]) for b in range(256)), b" a", b" ab", b"ab", " является".encode()], small.start)}
 
     def plain(text):
         sums = [1.0] + [0.0] * len(text)
         for end in range(1, len(text) + 1):
-            sums[end] = sum(sums[i] * math.exp(pieces[text[i:end]]) for i in range(max(0, end - 16), end) if text[i:end] in pieces)
+            sums[end] = sum(sums[i] * math.exp(pieces[text[i:end]]) for i in range(end) if text[i:end] in pieces)
         return sums[-1]
 
     found = small.forward(words, small.start[:, None])[0][:, 0]
-    for word, score in zip(words[:4], found):
+    for word, score in zip(words[:5], found):
         assert score == pytest.approx(math.log(plain(b" " + word)), rel=1e-9)
     assert np.isfinite(found).all()
 
 
+def test_scores_of_a_unigram_model_are_read(monkeypatch):
+    class Model:  # stands for a model file with scores of its own
+        pieces = [("<unk>", 0.0), ("▁a", -1.5), ("b", -0.5), ("▁a▁b", -2.25)]
+
+        def __init__(self, model_file):
+            self.get_piece_size, self.is_unknown, self.is_control = lambda: 4, lambda i: i == 0, lambda i: False
+            self.id_to_piece, self.get_score = lambda i: self.pieces[i][0], lambda i: self.pieces[i][1]
+
+    monkeypatch.setattr(vocabulary.sentencepiece, "SentencePieceProcessor", Model)
+    found = unigram_scores("")
+    assert found.keys() == {"▁a", "b"} and found["b"] - found["▁a"] == pytest.approx(1.0)
+
+
+def test_small_languages_share_in_the_model(spark):
+    rows = [(i, "the river runs past the mill", "en", "", 0, "") for i in range(400)] + [(900, "joki virtaa myllyn ohi", "fi", "", 0, "")]
+    rows += [(901, "joki virtaa", None, "", 0, ""), (902, "joki river", None, "", 0, "")]
+    found = lattice.text_scores(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") <= 900, unigram_scores(FOLDER)).collect()
+    score = {r.doc_id: r.score for r in found}
+    assert score[901] > score[902]  # words of one language go together, however few its texts
+
+
 def test_text_scores(docs, none):
     scores = unigram_scores(FOLDER)
     learn = F.col("doc_id") % 4 != 0
