@@ -14,7 +14,6 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,8 +79,8 @@ def rake_table(cells: DataFrame, targets: Mapping[str, DataFrame], keep: float =
             scale = F.when(F.col("now") > 0, F.col("goal") / F.col("now")).otherwise(0.0)
             scaled = fitted.join(compared(fitted, d).select(d, scale.alias("scale")), d)
             fitted = scaled.select(*cells.columns, F.least(F.col("n").cast("double"), F.col("fitted") * F.col("scale")).alias("fitted"))
-            # Held twice, so that a lost executor takes nothing along, and freed once the next step is done.
-            fitted = fitted.localCheckpoint(storageLevel=StorageLevel.MEMORY_AND_DISK_2)
+        # Written in the shared folder each round, so that a lost executor takes nothing along.
+        fitted = stored(fitted)
         off = (compared(fitted, d).agg(F.max(F.abs(F.col("now") - F.col("goal")))).first()[0] or 0 for d in goals)
         if all(x <= TOLERANCE * total for x in off):
             break
