@@ -2,7 +2,8 @@
 
 A line's leading ``>`` marks tell how deeply it is quoted.  Runs of lines at one level
 are passages; without case and spacing, a quoted passage has the same hash as the
-passage of the message where it was first written.  A message replies to the author of
+passage of the message where it was first written.  A quote that leaves lines out links
+by the longest line that is left.  A message replies to the author of
 its least nested quotes.  Replies hang together as trees, whose roots are found by
 following each message to its parent's parent until nothing moves.
 """
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from loanbook.llm.shared import stored
 
 MARKS = r"^(?:[ \t]*>)+"
+#: Words that a line must have to link a shortened quote by itself.
+LINE_WORDS = 5
 
 
 def passage_hash(text: Column) -> Column:
@@ -41,6 +44,32 @@ def passages(messages: DataFrame) -> DataFrame:
     return runs.where(~F.col("skip")).groupBy("id", "scope", "at", "level", "first").agg(text.alias("passage"))
 
 
+def first_written(texts: DataFrame) -> DataFrame:
+    """(scope, hash, original) of texts (id, scope, at, hash): the earliest message that has each.
+
+    Stored, so that a text quoted by very many can be split in a join.
+    """
+    return stored(texts.groupBy("scope", "hash").agg(F.min(F.struct("at", "id")).alias("original")))
+
+
+def long_lines(found: DataFrame) -> DataFrame:
+    """(id, scope, at, first, size, hash) of every line of passages that has enough words to be told from others."""
+    lines = found.select("id", "scope", "at", "first", F.explode(F.split("passage", "\n")).alias("line"))
+    lines = lines.where(F.regexp_count("line", F.lit(r"\S+")) >= LINE_WORDS)
+    return lines.select("id", "scope", "at", "first", F.length("line").alias("size"), passage_hash(F.col("line")).alias("hash"))
+
+
+def linked(quotes: DataFrame, own: DataFrame) -> DataFrame:
+    """``quotes`` with ``original``, the (at, id) of the earlier message that each was taken from, or null."""
+    before = F.when(F.struct("at", "id") > F.col("original"), F.col("original")).alias("original")
+    columns = ["id", "scope", "at", "level", "first", "passage"]
+    whole = stored(quotes.join(first_written(own), ["scope", "hash"], "left").select(*columns, before))
+    lines = long_lines(whole.where("original IS NULL")).join(first_written(long_lines(own)), ["scope", "hash"])
+    lines = lines.select("id", "first", "size", before).where("original IS NOT NULL")
+    longest = lines.groupBy("id", "first").agg(F.max(F.struct("size", "original"))["original"].alias("shortened"))
+    return whole.join(longest, ["id", "first"], "left").withColumn("original", F.coalesce("original", "shortened"))
+
+
 def roots(replies: DataFrame) -> DataFrame:
     """(id, root, depth) of every message of (id, parent); a message without a parent is its own root at depth 0."""
     steps = stored(replies.select("id", F.coalesce("parent", "id").alias("root"), F.col("parent").isNotNull().cast("long").alias("depth")))
@@ -68,8 +97,8 @@ def conversations(
     Sorted by ``conversation`` and ``at``, every reply comes after what it answers.
     ``conversation`` is the id of the first message, ``parent`` that of the message
     answered, ``text`` the message without quotes.  A quote links to the earliest message in
-    which someone wrote the passage, within the same scope if there is one, and only if that
-    came before.  Of several answered messages the latest one quoted least deeply is the
+    which someone wrote the passage, or else its longest line of five words or more, within the
+    same scope if there is one, and only if that came before.  Of several answered messages the latest one quoted least deeply is the
     parent.  Null texts count as empty.  Rows that share an id count as one message, that of
     the smallest order and text; rows without an id are left out, as nothing can refer to
     them.  An empty table gives an empty one.
@@ -82,13 +111,7 @@ def conversations(
     named = messages.select(F.col(f"`{id_col}`").alias("id"), content.alias("m")).where("id IS NOT NULL")
     rows = named.groupBy("id").agg(F.min("m").alias("m")).select("id", "m.*")
     found = stored(passages(rows).withColumn("hash", passage_hash(F.col("passage"))))
-    # Stored, so that a passage quoted by very many can be split in the join.
-    written = stored(
-        found.where("level = 0").groupBy("scope", "hash").agg(F.min(F.struct("at", "id")).alias("original"))
-    )
-    quotes = found.where("level > 0").select("id", "scope", "at", "level", "hash").join(written, ["scope", "hash"], "left")
-    before = F.when(F.struct("at", "id") > F.col("original"), F.col("original"))
-    links = quotes.withColumn("original", before).groupBy("id").agg(
+    links = linked(found.where("level > 0"), found.where("level = 0")).groupBy("id").agg(
         F.count("*").alias("n_quotes"),
         F.count("original").alias("n_linked"),
         F.max(F.when(F.col("original").isNotNull(), F.struct((-F.col("level")).alias("near"), "original"))).alias("answered"),

@@ -7,19 +7,20 @@ least, so each pair of blocks gives a table in which both meet under the same ke
 Under a key, the fingerprints form a binary trie that is traversed against itself:
 a pair of nodes carries the bits in which they differ so far, and is dropped once
 these exceed the budget.  No pair of texts is ever written: each task returns the
-few links that hold its groups together, and equal fingerprints count once.
+few links that hold its groups together, and equal fingerprints count once.  A key
+with very many fingerprints is split by further bits, on which near ones agree too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import chain, combinations
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -30,6 +31,8 @@ SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
 #: Pairs of trie nodes held at once.
 PAIRS_AT_ONCE = 1 << 19
+#: Keys with more fingerprints are split.
+CROWD = 1 << 17
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -124,23 +127,45 @@ def trie_groups(codes: np.ndarray, top_bits: int, max_bits: int) -> np.ndarray:
     return label
 
 
-def _link_sorted(batches: Iterator[pa.RecordBatch], top_bits: int, max_bits: int) -> Iterator[pa.RecordBatch]:
-    """Links within rows (table, code, fingerprint) that come sorted; the last key of a batch waits for the next."""
-    rest = np.zeros((3, 0), dtype=np.int64)
-    for batch in chain(batches, [None]):
-        rows, end = rest, rest.shape[1]
-        if batch is not None:
-            rows = np.concatenate([rest, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
-            if not rows.shape[1]:
-                continue
-            key = (rows[0] == rows[0, -1]) & (rows[1] >> (64 - top_bits) == rows[1, -1] >> (64 - top_bits))
-            end = int(np.argmax(key))
-        rest = rows[:, end:]
-        for table in np.unique(rows[0, :end]):
-            _, code, bits = rows[:, :end][:, rows[0, :end] == table]
-            label = trie_groups(code.view(np.uint64) ^ np.uint64(1 << 63), top_bits, max_bits)
-            linked = label != np.arange(len(label))
-            yield pa.RecordBatch.from_arrays([pa.array(bits[linked]), pa.array(bits[label[linked]])], ["a", "b"])
+def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Rows (top, table, key, ...) of sorted batches, dealt anew so that no key is cut in two."""
+    waiting = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = np.stack([c.to_numpy() for c in batch.columns])
+        last = int(np.argmax((rows[:3] == rows[:3, -1:]).all(axis=0)))
+        if last or (waiting and (waiting[0][:3, 0] != rows[:3, 0]).any()):
+            yield np.concatenate([*waiting, rows[:, :last]], axis=1)
+            waiting = []
+        waiting.append(rows[:, last:])
+    if waiting:
+        yield np.concatenate(waiting, axis=1)
+
+
+def _link_sorted(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
+    """Links within rows (top, table, key, code, fingerprint) that come sorted; codes of a key agree in ``top`` bits."""
+    for rows in _whole_keys(batches):
+        edge = np.flatnonzero((rows[:2, 1:] != rows[:2, :-1]).any(axis=0)) + 1
+        for part in np.split(rows, edge, axis=1):
+            if part.shape[1] > 1:
+                label = trie_groups(part[3].view(np.uint64) ^ np.uint64(1 << 63), int(part[0, 0]), max_bits)
+                linked = label != np.arange(len(label))
+                yield pa.RecordBatch.from_arrays([pa.array(part[4][linked]), pa.array(part[4][label[linked]])], ["a", "b"])
+
+
+def _split(code: Column, top_bits: int, max_bits: int) -> tuple[int, list[Column]]:
+    """Codes for the fingerprints of a crowded key, and in how many top bits near ones agree in one of them at least.
+
+    The bits below the key are cut into one more part than bits may differ; each code has another part first.
+    """
+    room = 64 - top_bits
+    size, low = room // (max_bits + 1), F.lit((1 << room) - 1)
+    below, codes = code.bitwiseAND(low), []
+    for turn in range(0, size * (max_bits + 1), size):
+        turned = F.shiftleft(below, turn).bitwiseOR(F.shiftrightunsigned(below, room - turn)) if turn else below
+        codes.append(code.bitwiseAND(F.lit(-(1 << room))).bitwiseOR(turned.bitwiseAND(low)))
+    return top_bits + size, codes
 
 
 def near_fingerprints(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
@@ -158,9 +183,21 @@ def near_fingerprints(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
             block = F.shiftrightunsigned(column, starts[i]).bitwiseAND(F.lit((1 << sizes[i]) - 1))
             code = code.bitwiseXOR(F.shiftleft(block, room))
         tables.append(F.struct(F.lit(n).cast("long").alias("table"), code.alias("code")))
-    rows = distinct.select(F.explode(F.array(*tables)).alias("t"), column).select("t.table", "t.code", column)
-    dealt = rows.repartition("table", F.shiftright("code", 64 - top_bits)).sortWithinPartitions("table", "code")
-    return dealt.mapInArrow(lambda batches: _link_sorted(batches, top_bits, max_bits), "a long, b long")
+    rows = distinct.select(F.explode(F.array(*tables)).alias("t"), F.col(column).alias("bits")).select("t.*", "bits")
+    rows = rows.withColumn("key", F.shiftright("code", 64 - top_bits))
+    # Stored, so that its size is known to the join.
+    crowded = stored(rows.groupBy("table", "key").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).drop("n"))
+    deeper, codes = _split(F.col("code"), top_bits, max_bits)
+    place = lambda top, table, code: F.struct(
+        F.lit(top).cast("long").alias("top"), table.cast("long").alias("table"),
+        F.shiftright(code, 64 - top).alias("key"), code.alias("code"),
+    )
+    apart = F.array(*(place(deeper, F.col("table") * len(codes) + i, code) for i, code in enumerate(codes)))
+    whole = F.array(place(top_bits, F.col("table"), F.col("code")))
+    marked = rows.join(crowded.withColumn("crowded", F.lit(True)), ["table", "key"], "left")
+    placed = marked.select(F.explode(F.when(F.col("crowded"), apart).otherwise(whole)).alias("p"), "bits").select("p.*", "bits")
+    dealt = placed.repartition("top", "table", "key").sortWithinPartitions("top", "table", "code")
+    return dealt.mapInArrow(lambda batches: _link_sorted(batches, max_bits), "a long, b long")
 
 
 def near_duplicate_groups(

@@ -22,7 +22,9 @@ from loanbook.llm.vocabulary import MARK
 
 #: What a character outside the vocabulary scores below the rarest piece.
 UNKNOWN_PENALTY = 10.0
+#: How many parts of texts a task remembers, and the longest of them in bytes.
 WORDS_KEPT = 500_000
+LONGEST_KEPT = 100
 
 
 class PieceCounter(dict):
@@ -39,33 +41,41 @@ class PieceCounter(dict):
             self._pieces.add_word(piece, (len(piece), score))
         self._pieces.make_automaton()
         self._unknown = min(scores.values()) - UNKNOWN_PENALTY
+        self._reach = max(map(len, scores)) + 1
         # Line ends and the like part the words too, unless a piece joins them with other characters.
         joined = set().union(*(piece for piece in scores if len(piece) > 1))
         alone = re.escape("".join(c for c in "\t\n\v\f\r" if c not in joined).encode())
         self._parts = re.compile(rb" *[^ %b]+| +" % alone + (rb"|[%b]" % alone if alone else b""))
 
-    def parts(self, text: str | None) -> list[bytes]:
+    def parts(self, text: str | None) -> Iterator[bytes]:
         """The parts of a text that no piece joins; the first begins with a space of its own."""
-        return self._parts.findall(b" " + text.encode("utf-8", "replace")) if text else []
+        if text:
+            yield from (found[0] for found in self._parts.finditer(b" " + text.encode("utf-8", "replace")))
 
     def __missing__(self, part: bytes) -> tuple[int, float]:
         text = part.decode("utf-8", "replace").replace(" ", MARK)
-        best, count = [0.0] * (len(text) + 1), [0] * (len(text) + 1)
-        matches = [[] for _ in text]
-        for end, match in self._pieces.iter(text):
-            matches[end].append(match)
-        for end, found in enumerate(matches):
+        # Results are kept only as far back as the longest piece reaches, so long parts take no more memory.
+        reach = min(self._reach, len(text) + 1)
+        best, count = [0.0] * reach, [0] * reach
+        matches = self._pieces.iter(text)
+        at, match = next(matches, (-1, None))
+        for end, character in enumerate(text):
             top, pieces, single = None, 0, False
-            for length, score in sorted(found, reverse=True):
+            while at == end:  # pieces that end at one place come longest first
+                length, score = match
                 single |= length == 1
-                total = best[end + 1 - length] + score
+                start = (end + 1 - length) % reach
+                total = best[start] + score
                 if top is None or total > top:
-                    top, pieces = total, count[end + 1 - length] + 1
-            if not single and (top is None or best[end] + self._unknown > top):
-                top, pieces = best[end] + self._unknown, count[end] + len(text[end].encode())
-            best[end + 1], count[end + 1] = top, pieces
-        result = count[-1], best[-1]
-        if len(self) < WORDS_KEPT:
+                    top, pieces = total, count[start] + 1
+                at, match = next(matches, (-1, None))
+            before = end % reach
+            if not single and (top is None or best[before] + self._unknown > top):
+                top, pieces = best[before] + self._unknown, count[before] + len(character.encode())
+            after = (end + 1) % reach
+            best[after], count[after] = top, pieces
+        result = count[len(text) % reach], best[len(text) % reach]
+        if len(self) < WORDS_KEPT and len(part) <= LONGEST_KEPT:
             self[part] = result
         return result
 
@@ -87,9 +97,11 @@ def count_tokens(
             rows = []
             for text in batch.column(1):
                 text = text.as_py()
-                found = [known[p] for p in known.parts(text)]
-                pieces, totals = zip(*found) if found else ((), ())
-                rows.append((len(words(text)), sum(pieces), float(sum(totals))))
+                pieces, total = 0, 0.0
+                for part in known.parts(text):
+                    count, score = known[part]
+                    pieces, total = pieces + count, total + score
+                rows.append((len(words(text)), pieces, total))
             columns = zip(*rows) if rows else ((), (), ())
             kinds = (pa.int64(), pa.int64(), pa.float64())
             yield pa.RecordBatch.from_arrays(

@@ -6,6 +6,7 @@ import itertools
 import math
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -85,6 +86,28 @@ def test_trie_finds_all_near_codes():
         assert list(simhash.trie_groups(codes, 8, 3)) == label
 
 
+@pytest.mark.parametrize("crowd", [3, 1 << 17])
+def test_crowded_keys_lose_no_link(spark, monkeypatch, crowd):
+    monkeypatch.setattr(simhash, "CROWD", crowd)
+    rng = np.random.default_rng(6)
+    # Fingerprints that share most of their bits, so that many meet under one key.
+    codes = {5, -1, -(1 << 63)}
+    for _ in range(700):
+        codes.add(int(sum(1 << int(b) for b in rng.choice(22, 6, replace=False)) << int(rng.integers(0, 40))) - (1 << 62))
+    codes = sorted(codes)
+    links = simhash.near_fingerprints(spark.createDataFrame([(c,) for c in codes], "bits long")).collect()
+    place = {c: i for i, c in enumerate(codes)}
+    near = [(i, j) for i in range(len(codes)) for j in range(i) if ((codes[i] ^ codes[j]) & (1 << 64) - 1).bit_count() <= 3]
+    groups = []
+    for pairs in ([(place[a], place[b]) for a, b in links], near):
+        label = list(range(len(codes)))
+        for a, b in pairs:
+            old, new = max(label[a], label[b]), min(label[a], label[b])
+            label = [new if x == old else x for x in label]
+        groups.append(label)
+    assert groups[0] == groups[1] and 1 < len(set(groups[0])) < len(codes)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (3, 2)]
     found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
@@ -192,6 +215,14 @@ def test_token_counts_equal_the_tokenizer_s(spark, docs, none, space_runs):
     assert token_counts.count_tokens(none, scores).count() == 0
 
 
+def test_long_unbroken_text_takes_little_memory():
+    known = token_counts.PieceCounter({"▁": -3.0, "a": -2.0, "ab": -2.5, "abab": -4.5, "b": -2.0})
+    tracemalloc.start()
+    assert known[b" " + b"ab" * 500_000] == (250_001, pytest.approx(-3.0 - 250_000 * 4.5))
+    assert tracemalloc.get_traced_memory()[1] < 20e6 and not known
+    tracemalloc.stop()
+
+
 def test_lattice_sums_all_splits():
     small = lattice.Lattice({"▁a": -1.0, "b": -2.0, "▁ab": -1.5, "ab": -2.5, "a": -2.0, "▁": -3.0, "▁является": -4.0})
     words = [b"ab", b"abab", b"b", b"\xc3\xbcber", "является".encode(), b"b" * 300]

@@ -140,3 +140,18 @@ def test_quotes_link_replies(spark):
     assert (found["b"].text, found["c"].text, found["f"].text) == ("Yes.", "Fine then.", "")
     assert (found["e"].n_quotes, found["e"].n_linked) == (1, 0)
     assert quotes.conversations(table.limit(0)).count() == 0
+
+
+def test_shortened_quotes_link_by_their_longest_line(spark):
+    # Messages made up for the test.
+    rows = [
+        ("a", 1, "Thank you all.\nThe bridge is closed until the end of May.\nPlease take the ferry instead, it runs hourly."),
+        ("b", 2, "Thank you all.\nThe ferry runs from the north pier."),
+        ("c", 3, "> Thank you all.\n> [...]\n> please take the ferry   instead, it runs hourly.\nHow much is it?"),
+        ("d", 4, "> [...]\n> Thank you all.\nNo links by so short a line."),
+        ("e", 0, "> The bridge is closed until the end of May.\nSaid before it was written."),
+    ]
+    found = quotes.conversations(spark.createDataFrame(rows, "id string, sent_at long, text string"))
+    assert {r.id: (r.parent, r.n_quotes, r.n_linked) for r in found.collect()} == {
+        "a": (None, 0, 0), "b": (None, 0, 0), "c": ("a", 1, 1), "d": (None, 1, 0), "e": (None, 1, 0)
+    }
