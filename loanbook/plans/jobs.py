@@ -24,7 +24,7 @@ from loanbook.operators.sampling import priority_sample
 from loanbook.operators.sampling import stratified_sample as draw_sample
 from loanbook.operators.upsert import current_loans as collapse_versions
 from loanbook.operators.upsert import merge_versions
-from loanbook.plans import analytics, dashboard, forecast, lending, monitoring, periods, profiles, reports
+from loanbook.plans import analytics, backtest, dashboard, forecast, lending, monitoring, periods, profiles, reports, servicing
 from loanbook.plans import model as model_ops
 from loanbook.session import work_dir
 from loanbook.sources import loan_files as loan_files_ops
@@ -73,6 +73,12 @@ def _publish_and_read(df: DataFrame, table_dir: str, **kw) -> DataFrame:
     return store.read_current(df.sparkSession, table_dir)
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write one table of a version that is committed as a whole; return it read back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _publish_report(df: DataFrame, table_dir: str) -> DataFrame:
     """Write a small ordered report as one CSV file with a header; return it read back."""
     spark = df.sparkSession
@@ -127,13 +133,16 @@ def default_rate_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact and five dimensions written as Parquet; returns the stored fact.
 
-    Fails when the fact lost or gained loans or a dimension lookup failed.
+    All six become current together.  Fails when the fact lost or gained loans or a
+    dimension lookup failed, and leaves the tables of the run before in place.
     """
     src, dims, fact = star_parts(spark, data_dir)
-    base = work_dir(spark, data_dir, "star")
+    version = store.new_version_path(work_dir(spark, data_dir, "star"))
     for name, dim in dims.items():
-        store.publish(dim, f"{base}/{name}")
-    stored = _publish_and_read(fact, f"{base}/fact_loans", check=lambda written: check_star(written, src))
+        _written(dim, f"{version}/{name}")
+    stored = _written(fact, f"{version}/fact_loans")
+    check_star(stored, src)
+    store.commit_version(spark, version)
     return stored
 
 
@@ -189,29 +198,30 @@ def score_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_bi_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored fact, dimensions and budget to the model folder; per-year sample to a second folder.
 
-    Returns the stored scored fact.  Control totals are computed on what was
-    written and stored beside the model.
+    Returns the stored scored fact.  Control totals are computed on what was written and
+    stored beside the model, whose tables all become current together.
     """
     seen = tables.input_fingerprint(spark, data_dir, ("loan_records",))
     fact, dims = model_stage(spark, data_dir)
-    model_dir = work_dir(spark, data_dir, "bi_model")
-    stored = _publish_and_read(fact, f"{model_dir}/fact_loans", info={"input": seen})
+    version = store.new_version_path(work_dir(spark, data_dir, "bi_model"))
+    stored = _written(fact, f"{version}/fact_loans")
     for name, dim in dims.items():
-        store.publish(dim, f"{model_dir}/{name}")
-    store.publish(build_budget_monthly(stored), f"{model_dir}/budget_monthly")
+        _written(dim, f"{version}/{name}")
+    _written(build_budget_monthly(stored), f"{version}/budget_monthly")
+    _written(quality.control_totals(stored), f"{version}/control_totals")
     sample = draw_sample(stored, group=F.year("issue_date"))
     store.publish(sample, work_dir(spark, data_dir, "bi_sample", "fact_loans"))
-    store.publish(quality.control_totals(stored), f"{model_dir}/control_totals")
+    store.commit_version(spark, version, {"input": seen})
     return stored
 
 
 def stored_model_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored scored fact, exporting the model first unless that was done from the same delivered files."""
-    table = work_dir(spark, data_dir, "bi_model", "fact_loans")
+    model_dir = work_dir(spark, data_dir, "bi_model")
     seen = tables.input_fingerprint(spark, data_dir, ("loan_records",))
-    if (store.commit_info(spark, table) or {}).get("input") != seen:
+    if (store.commit_info(spark, model_dir) or {}).get("input") != seen:
         return export_bi_model(spark, data_dir)
-    return store.read_current(spark, table)
+    return spark.read.parquet(f"{store.current_version(spark, model_dir)}/fact_loans")
 
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,9 +235,9 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def budget_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Budget per month, stored with the model tables."""
+    """Budget per month, stored as a table of its own."""
     budget = build_budget_monthly(clean_stage(spark, data_dir))
-    return _publish_and_read(budget, work_dir(spark, data_dir, "bi_model", "budget_monthly"))
+    return _publish_and_read(budget, work_dir(spark, data_dir, "budget_monthly"))
 
 
 def monthly_funded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,27 +434,32 @@ def loan_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return loan_files_ops.slim_extract(loan_files_ops.accepted_rows(_judged(spark, data_dir))).limit(n)
 
 
-def merged_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered versions merged with accepted file rows that name a loan."""
-    return merge_versions(tables.loan_records(spark, data_dir), loan_files_ops.accepted_rows(_judged(spark, data_dir)))
-
-
 def merge_loan_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged loan table, stored whole, with the rejected lines and the names of the merged files beside it.
+    """The merged loan table: delivered versions and accepted file rows that name a loan.
 
-    The table appears only once the other two are stored.  It depends on the set of
-    delivered rows alone, so a stopped merge is simply run again.
+    Stored whole, with the rejected lines and the names of the merged files beside it.  The
+    table appears only once the other two are stored.  It depends on the set of delivered
+    rows alone, so a stopped merge is simply run again.
     """
     base = work_dir(spark, data_dir, "merged")
-    store.publish(loan_files_ops.quarantined_lines(_judged(spark, data_dir)), f"{base}/quarantine")
+    # Lines are split and judged once, for both results.
+    judged = _publish_and_read(_judged(spark, data_dir), f"{base}/judged_lines")
+    store.publish(loan_files_ops.quarantined_lines(judged), f"{base}/quarantine")
     names = store.publish(tables.loan_files(spark, data_dir).select("file_name").distinct(), f"{base}/files")
-    return _publish_and_read(merged_loans(spark, data_dir), f"{base}/loans", info={"files": names})
+    merged = merge_versions(tables.loan_records(spark, data_dir), loan_files_ops.accepted_rows(judged))
+    return _publish_and_read(merged, f"{base}/loans", info={"files": names})
 
 
 def cleaning_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merged loans whose term or issue month cannot be parsed, with the reason, stored as a quarantine table."""
-    failures = clean_ops.cleaning_failures(merged_loans(spark, data_dir))
-    return _publish_and_read(failures, work_dir(spark, data_dir, "cleaning_failures"))
+    """Merged loans whose term or issue month cannot be parsed, with the reason, stored as a quarantine table.
+
+    All other merged loans are cleaned and stored beside it.
+    """
+    base, merged = work_dir(spark, data_dir, "cleaning"), merge_loan_files(spark, data_dir)
+    failures = _publish_and_read(clean_ops.cleaning_failures(merged), f"{base}/failures")
+    others = merged.where("id IS NOT NULL").join(failures.select("id").distinct(), "id", "left_anti")
+    store.publish(clean_ops.clean_loans(others), f"{base}/clean_loans")
+    return failures
 
 
 def star_source_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -562,6 +577,18 @@ def default_probability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_ops.default_probability(model, open_loans).select("id", "p_default")
 
 
+def lending_policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Would a default model that knew only the past have picked safer loans than the risk points?"""
+    closed = clean_ops.scored(clean_stage(spark, data_dir, keep=("last_pymnt_d",))).where(C("is_closed") == 1)
+    stored = _publish_and_read(closed, work_dir(spark, data_dir, "closed_loans"))
+    return backtest.lending_policy_backtest(stored)
+
+
+def payment_plan_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every loan's payments lag behind its schedule, month by month."""
+    return servicing.payment_plan_drift(clean_stage(spark, data_dir), tables.loan_payments(spark, data_dir))
+
+
 def vintage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final default rate of every issue year as forecast now, and as it would have been at the end of 2015."""
     return forecast.vintage_forecast(clean_stage(spark, data_dir, keep=("last_pymnt_d",)))
@@ -605,12 +632,7 @@ def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     from loanbook.sources.export import export_manifest as list_exports
 
     stored_model_fact(spark, data_dir)
-    model_dir = work_dir(spark, data_dir, "bi_model")
+    model = store.current_version(spark, work_dir(spark, data_dir, "bi_model"))
+    sample = store.current_version(spark, work_dir(spark, data_dir, "bi_sample", "fact_loans"))
     names = ["fact_loans", "dim_date", "dim_grade", "dim_purpose", "dim_state", "dim_borrower", "budget_monthly"]
-    return list_exports(
-        spark,
-        {
-            "bi_model": [f"{model_dir}/{n}" for n in names],
-            "bi_sample": [work_dir(spark, data_dir, "bi_sample", "fact_loans")],
-        },
-    )
+    return list_exports(spark, {"bi_model": {n: f"{model}/{n}" for n in names}, "bi_sample": {"fact_loans": sample}})

@@ -55,9 +55,14 @@ def pipeline(reg_param: float = 0.001) -> Pipeline:
     )
 
 
+def labelled(closed: DataFrame) -> DataFrame:
+    """Model inputs of closed loans with the outcome to learn."""
+    return features(closed).withColumn("_label", C("is_default").cast("double"))
+
+
 def split(scored_closed: DataFrame, last_train_year: int = TRAIN_LAST_YEAR) -> tuple[DataFrame, DataFrame]:
-    labelled = features(scored_closed).withColumn("_label", C("is_default").cast("double"))
-    return labelled.where(C("issue_year") <= last_train_year), labelled.where(C("issue_year") > last_train_year)
+    rows = labelled(scored_closed)
+    return rows.where(C("issue_year") <= last_train_year), rows.where(C("issue_year") > last_train_year)
 
 
 def default_probability(model: PipelineModel, loans: DataFrame) -> DataFrame:

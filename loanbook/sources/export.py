@@ -8,34 +8,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.sources import store
-
 C = F.col
 
 
-def export_manifest(spark: SparkSession, folders: dict[str, list[str]]) -> DataFrame:
-    """(folder, table, name, size_mb) of the Parquet files of the current version of each table.
+def export_manifest(spark: SparkSession, exports: dict[str, dict[str, str]]) -> DataFrame:
+    """(folder, table, name, size_mb) of the Parquet files of exported tables.
 
-    ``folders`` maps an export folder to the table folders inside it; size is
+    ``exports`` maps an export's name to the paths of its tables by name; size is
     bytes / 1e6, one decimal.
     """
     parts = []
-    for folder, table_dirs in folders.items():
-        for table_dir in table_dirs:
-            version = store.current_version(spark, table_dir)
-            if version is None:
-                continue
+    for folder, paths in exports.items():
+        for table, path in paths.items():
             files = (
                 spark.read.format("binaryFile")
                 .option("recursiveFileLookup", "true")
                 .option("pathGlobFilter", "*.parquet")
-                .load(version)
+                .load(path)
                 .select("path", "length")
             )
             parts.append(
                 files.select(
                     F.lit(folder).alias("folder"),
-                    F.lit(table_dir.rstrip("/").rsplit("/", 1)[-1]).alias("table"),
+                    F.lit(table).alias("table"),
                     F.element_at(F.split("path", "/"), -1).alias("name"),
                     (F.round(C("length") / F.lit(1e6) * 10) / 10).alias("size_mb"),
                 )

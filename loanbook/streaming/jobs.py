@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from loanbook.functions.parsing import parse_month
 from loanbook.operators import budget, quality
@@ -24,15 +25,24 @@ from loanbook.streaming.upkeep import apply_batch, current_or_none, merged
 C = F.col
 
 
-def _drain(spark: SparkSession, path: str, sink: Callable[[DataFrame, int], None], progress_dir: str) -> None:
-    """Hand the files that have arrived under ``path`` since the last run to ``sink`` as one micro-batch."""
+def _arriving(spark: SparkSession, path: str) -> DataFrame:
+    """The files that arrive under ``path`` as a stream."""
     # Streams take a path as a folder; a pattern may match a folder or a single file.
     pattern = f"{path[:-1]}[{path[-1]}]"
-    stream = spark.readStream.schema(spark.read.parquet(path).schema).parquet(pattern)
-    query = stream.writeStream.foreachBatch(sink).option("checkpointLocation", progress_dir).trigger(availableNow=True)
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(pattern)
+
+
+def _run(writer: DataStreamWriter, sink: Callable[[DataFrame, int], None], progress_dir: str) -> None:
+    """Hand what has arrived since the last run to ``sink`` as one micro-batch."""
+    query = writer.foreachBatch(sink).option("checkpointLocation", progress_dir).trigger(availableNow=True)
     query.start().awaitTermination()
 
 
+def _drain(spark: SparkSession, path: str, sink: Callable[[DataFrame, int], None], progress_dir: str) -> None:
+    """Hand the files that have arrived under ``path`` since the last run to ``sink`` as one micro-batch."""
+    _run(_arriving(spark, path).writeStream, sink, progress_dir)
+
+
 def _new_run(spark: SparkSession, data_dir: str, name: str) -> str:
     return work_dir(spark, data_dir, "streams", name, new_version_name())
 
@@ -80,18 +90,38 @@ def stream_monthly_funding(spark: SparkSession, data_dir: str) -> DataFrame:
     return budget.monthly_funded(dated).orderBy("month_start")
 
 
-def arrivals_by_day(loans: DataFrame) -> DataFrame:
-    """(day, versions, new_loans, updates) by the day on which each version was recorded, however late it came."""
-    versions = loans.select(F.explode("times").alias("at"), F.array_min("times").alias("first")).where("at IS NOT NULL")
-    days = versions.groupBy(F.to_date("at").alias("day")).agg(
-        F.count("*").alias("versions"), F.count_if(C("at") == C("first")).alias("new_loans")
+def keep_daily_arrivals(spark: SparkSession, path: str, run_dir: str) -> DataFrame:
+    """(id, day, versions, first) of the loan versions under ``path``, brought up to date with what has arrived.
+
+    The stream counts each loan's versions in windows of one day of their record time.  No
+    window ever closes, so a version counts in its own day however late it comes.
+    """
+    at = C("record_ts").cast("timestamp_ntz")  # days are those of the session's time zone
+    windows = _arriving(spark, path).groupBy("id", F.window(at, "1 day").alias("day")).agg(F.collect_set("record_ts").alias("times"))
+    counts = windows.select("id", C("day.start").cast("date").alias("day"), F.size("times").alias("versions"))
+    table = f"{run_dir}/days"
+
+    def sink(changed: DataFrame, batch: int) -> None:
+        changed.write.mode("append").parquet(table)
+
+    _run(counts.writeStream.outputMode("update"), sink, f"{run_dir}/progress")
+    # Windows only grow, so the largest count is the newest, and a batch written twice changes nothing.
+    return spark.read.schema(counts.schema).parquet(table).groupBy("id", "day").agg(F.max("versions").alias("versions"))
+
+
+def arrivals_by_day(windows: DataFrame) -> DataFrame:
+    """(day, versions, new_loans, updates) from the versions of each loan and day."""
+    first = C("day") == F.min("day").over(Window.partitionBy("id"))
+    days = windows.withColumn("new", first).groupBy("day").agg(
+        F.sum("versions").alias("versions"), F.count_if("new").alias("new_loans")
     )
     return days.withColumn("updates", C("versions") - C("new_loans")).orderBy("day")
 
 
 def record_arrivals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """New loans and updates per day of record time."""
-    return arrivals_by_day(_streamed_loans(spark, data_dir, "arrivals", ["id", "record_ts"]))
+    run_dir = _new_run(spark, data_dir, "arrivals")
+    return arrivals_by_day(keep_daily_arrivals(spark, tables.table_path(data_dir, "loan_records"), run_dir))
 
 
 # ------------------------------------------------------------------ a stop inside a micro-batch

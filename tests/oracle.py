@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("loan_records", "loan_files", "loan_rejections")
+TABLES = ("loan_records", "loan_files", "loan_rejections", "loan_payments")
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:

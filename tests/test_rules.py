@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.numeric import pct
 from loanbook.operators.clean import cleaning_failures
-from loanbook.plans import analytics, jobs
+from loanbook.plans import analytics, backtest, jobs
 from loanbook.sources import store
 from loanbook.sources.loan_files import csv_fields, well_quoted
 
@@ -114,3 +114,40 @@ def test_merge_records_its_files(spark, sf0001):
     assert merged.where("id IS NULL").isEmpty() and merged.count() == merged.select("id").distinct().count()
     files = store.read_current(spark, jobs.work_dir(spark, sf0001, "merged", "files"))
     assert files.count() == spark.read.parquet(f"{sf0001}/loan_files.parquet").select("file_name").distinct().count()
+
+
+def test_star_tables_become_current_together(spark, sf0001, monkeypatch):
+    jobs.build_star_schema(spark, sf0001)
+    folder = jobs.work_dir(spark, sf0001, "star")
+    before = store.current_version(spark, folder)
+
+    def refuse(fact, clean):
+        raise ValueError("refused")
+
+    monkeypatch.setattr(jobs, "check_star", refuse)
+    with pytest.raises(ValueError, match="refused"):
+        jobs.build_star_schema(spark, sf0001)
+    assert store.current_version(spark, folder) == before
+    fact, grades = (spark.read.parquet(f"{before}/{name}") for name in ("fact_loans", "dim_grade"))
+    assert fact.join(grades, "grade_key").count() == fact.count() > 0
+
+
+def test_loans_without_failures_are_cleaned(spark, odd):
+    failures = jobs.cleaning_failures(spark, odd)
+    clean = store.read_current(spark, jobs.work_dir(spark, odd, "cleaning", "clean_loans"))
+    assert clean.count() > 0 and clean.join(failures, "id").isEmpty()
+
+
+def test_backtest_models_know_only_the_past(spark):
+    # Loans made up for the test.
+    rows = [(1, 2010, "Dec-2011"), (2, 2010, "Jan-2012"), (3, 2012, "Feb-2012"), (4, 2011, None)]
+    loans = spark.createDataFrame([(i, datetime.date(y, 6, 1), last) for i, y, last in rows], "id long, issue_date date, last_pymnt_d string")
+    assert [r.id for r in backtest.known_before(loans, 2012).collect()] == [1]
+
+
+def test_backtest_picks_the_safer_half(spark):
+    # 2012 has nothing to learn from; ties of points go to the lower id.
+    rows = [(i, 2012, datetime.date(2012, 1, 1), "Jan-2018", p, int(i == 3), 1, 100.0, 10.0 * i) for i, p in ((5, 2), (4, 1), (3, 2), (2, 4), (1, 9))]
+    columns = "id long, issue_year int, issue_date date, last_pymnt_d string, risk_points int, is_default int, is_closed int, funded_amnt double, net_profit double"
+    (row,) = backtest.lending_policy_backtest(spark.createDataFrame(rows, columns)).collect()
+    assert tuple(row) == (2012, 5, 2, 0.2, pytest.approx(0.3), 0.5, pytest.approx(0.35), None, None)
