@@ -18,22 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.shared import WORD, stored
+from loanbook.llm.topics import with_topics
 
 #: Arrays of up to this many cells are raked in memory, larger tables of cells by Spark.
 CELLS_IN_MEMORY = 1 << 22
 ROUNDS = 200
 TOLERANCE = 1e-9
 
-#: What marks a text's topic, for corpora that come without topics.
-TOPIC_MARKS = {"licensing": "icense", "contact": "@", "table": "|"}
-
-
-def topic_of(text: Column, marks: Mapping[str, str] = TOPIC_MARKS) -> Column:
-    """The topic whose mark takes up most of a text, the last by name of equals; ``general`` without any."""
-    room = lambda mark: F.length(text) - F.length(F.replace(text, F.lit(mark), F.lit("")))
-    best = F.array_max(F.array(*(F.struct(room(m).alias("n"), F.lit(t).alias("topic")) for t, m in marks.items())))
-    return F.when(best["n"] > 0, best["topic"]).otherwise("general")
-
 
 def rake(cells: np.ndarray, targets: list[np.ndarray], keep: float = 1.0) -> np.ndarray:
     """Scale cells so that they hold ``keep`` of all tokens, with the shares in ``targets`` along every axis.
@@ -146,6 +137,7 @@ def mix(
 ) -> DataFrame:
     """Rows of ``docs`` sampled so that their words have target shares of source, language and topic.
 
+    ``topic`` gives each row's topic; without it, topics are learned from the texts.
     Adds ``rate_col``, the chance that the row had, in place of any column of that name;
     None adds nothing.  All other columns stay as they are.  A row's draw depends on its id, text
     and ``seed`` only: repeated rows stay or go together, and a rerun keeps the same rows.
@@ -153,16 +145,18 @@ def mix(
     but a cell's chance like others; an empty table gives an empty one.
     """
     text = F.col(f"`{text_col}`")
-    dimensions = {
-        "source": F.col(f"`{source_col}`"),
-        "lang": F.col(f"`{lang_col}`"),
-        "topic": topic_of(text) if topic is None else topic,
-    }
-    size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
-    rates = mixing_rates(docs, dimensions, size, targets, flatten, keep)
     draw = F.pmod(F.xxhash64(F.col(f"`{id_col}`").cast("string"), text, F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
+    name = lambda value: F.coalesce(value.cast("string"), F.lit(""))
+    cell = {"source": name(F.col(f"`{source_col}`")), "lang": name(F.col(f"`{lang_col}`"))}
+    if topic is not None:
+        cell["topic"] = name(topic)
     # Rows move as one column, so that theirs may have any names.
-    cell = [F.coalesce(value.cast("string"), F.lit("")).alias(d) for d, value in dimensions.items()]
-    kept = docs.select(F.struct("*").alias("row"), draw.alias("draw"), *cell).join(rates, list(dimensions)).where("draw < rate")
+    rows = docs.select(F.struct("*").alias("row"), text.alias("text"), draw.alias("draw"), *(c.alias(d) for d, c in cell.items()))
+    if topic is None:
+        rows = with_topics(rows).withColumn("topic", name(F.col("topic")))
+    dimensions = {d: F.col(d) for d in ("source", "lang", "topic")}
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    rates = mixing_rates(rows, dimensions, size, targets, flatten, keep)
+    kept = rows.join(rates, list(dimensions)).where("draw < rate")
     row = F.col("row").withField(f"`{rate_col}`", F.col("rate")) if rate_col else F.col("row")
     return kept.select(row.alias("row")).select("row.*")

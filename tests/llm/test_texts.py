@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, normalizers
 
-from loanbook.llm import lattice, mixing, packing, simhash, token_counts, toxicity, vocabulary
+from loanbook.llm import lattice, mixing, packing, simhash, token_counts, topics, toxicity, vocabulary
 from loanbook.llm.shared import components
 from loanbook.llm.vocabulary import unigram_scores
 
@@ -174,11 +174,11 @@ def test_mixing_reaches_its_targets_and_keeps_rows_whole(spark, none):
 
 def test_mixing_rakes_small_sources_by_themselves(spark, monkeypatch):
     rows = [(i, "word " * 10, "en" if i % 3 else "de", f"s{i % 200}" if i % 200 < 150 else "big", 0, "") for i in range(4000)]
-    docs = spark.createDataFrame(rows, SCHEMA)
-    rates = {(r.source, r.lang): r.keep_rate for r in mixing.mix(docs).collect()}
+    docs, one = spark.createDataFrame(rows, SCHEMA), F.lit("")
+    rates = {(r.source, r.lang): r.keep_rate for r in mixing.mix(docs, topic=one).collect()}
     small = [rate for (source, _), rate in rates.items() if source != "big"]
     assert max(r for (source, _), r in rates.items() if source == "big") < np.mean(small)
-    kept = mixing.mix(docs, {"source": {"s7": 1, "big": 9}}, keep=0.1)
+    kept = mixing.mix(docs, {"source": {"s7": 1, "big": 9}}, keep=0.1, topic=one)
     assert kept.where("source = 's7'").count() > 0 and {r.source for r in kept.collect()} == {"s7", "big"}
     # Tables too large for memory give the same rates.
     monkeypatch.setattr(mixing, "ROUNDS", 2)
@@ -186,10 +186,31 @@ def test_mixing_rakes_small_sources_by_themselves(spark, monkeypatch):
         found = []
         for most in (1 << 22, 0):
             monkeypatch.setattr(mixing, "CELLS_IN_MEMORY", most)
-            found.append({r.doc_id: r.keep_rate for r in mixing.mix(docs, targets).collect()})
+            found.append({r.doc_id: r.keep_rate for r in mixing.mix(docs, targets, topic=one).collect()})
         assert found[0] == pytest.approx(found[1]) and found[0]
 
 
+def test_topics_part_the_themes_of_every_language(spark, docs, none):
+    rng = random.Random(3)
+    themes = {("en", 0): "ship sail port wave", ("en", 1): "bread oven flour salt", ("de", 0): "Schiff Segel Hafen Welle", ("de", 1): "Brot Ofen Mehl Salz"}
+    rows = []
+    for i in range(1200):
+        lang, theme = ("de" if i % 4 == 0 else "en"), rng.randrange(2)
+        own, common = themes[lang, theme].split(), [f"{lang}{n}" for n in range(30)]
+        text = " ".join(rng.choice(own if rng.random() < 0.5 else common) for _ in range(40))
+        rows.append((i, text, lang, "a", theme, ""))
+    made = spark.createDataFrame(rows, SCHEMA)
+    found = topics.with_topics(made).toPandas()
+    groups = found.groupby(["lang", "topic"]).id.agg(["mean", "size"])
+    assert (np.maximum(groups["mean"], 1 - groups["mean"]) * groups["size"]).sum() / len(found) > 0.95
+    assert found.groupby("lang").topic.nunique().min() > 1
+    again = topics.with_topics(made.repartition(7)).toPandas()
+    assert dict(zip(found.doc_id, found.topic)) == dict(zip(again.doc_id, again.topic))
+    odd = topics.with_topics(docs.fillna("", ["lang"])).toPandas()
+    assert len(odd) == docs.count() and set(odd[odd.topic.isna()].doc_id) == {0, 1, 2}
+    assert topics.with_topics(none).count() == 0
+
+
 def test_raking_fits_all_marginals():
     cells = np.random.default_rng(1).uniform(1, 9, (3, 2, 4))
     goals = [np.array([1, 1, 1]), np.array([2, 1]), np.array([1, 1, 1, 1])]
