@@ -1,8 +1,8 @@
 """Topics learned from a corpus that comes without any: on which side of its main themes each text lies.
 
-A text becomes a short vector, the sum of a random direction for each of its words, rare
-words counting more.  The themes are the axes along which texts of one language differ
-most.  A topic says for each theme whether the text lies above or below the mean of its
+A text becomes a short vector, the sum of a random direction for each of its words.  The
+themes are the axes along which texts of one language differ most; words that nearly all
+of them hold cancel out.  A topic says for each theme whether the text lies above or below the mean of its
 language, so that topics divide every language and don't just repeat it.
 """
 
@@ -10,27 +10,50 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
-from loanbook.llm.shared import stored, words
+from loanbook.llm.shared import stored
 
-#: Words are counted by hash in this many places, which bounds what the driver reads.
+#: Words have their directions by hash, in this many places (as many as 16 bits tell apart).
 PLACES = 1 << 16
+#: Bytes of a text that are hashed at once, which bounds memory; a word across two such blocks counts as two words.
+BLOCK = 1 << 20
+ODD = 0x9E3779B97F4A7C15
+SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 WIDTH = 32
 THEMES = 3
 #: Length of a text's vector.  Its components are whole numbers, whose sums are the same in any order.
 SCALE = 1000
 
 
+@lru_cache(maxsize=1)
+def powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``ODD`` and of its inverse, modulo 2 ** 64."""
+    factors = (np.array([1] + [base] * (BLOCK - 1), np.uint64) for base in (ODD, pow(ODD, -1, 1 << 64)))
+    return tuple(np.multiply.accumulate(f) for f in factors)
+
+
 def places(text: str | None) -> np.ndarray:
-    """Where the distinct words of a text are counted."""
-    return np.unique(np.fromiter((crc32(word) % PLACES for word in set(words(text))), np.int64))
+    """The places of a text's distinct words, in order, from a polynomial hash of all words at once."""
+    data = text.encode("utf-8", "replace").lower() if text else b""
+    up, down = powers()
+    found = np.zeros(PLACES, bool)
+    for at in range(0, len(data), BLOCK):
+        letters = np.frombuffer(data, np.uint8, min(BLOCK, len(data) - at), at)
+        space = np.ones(len(letters) + 2, bool)
+        space[1:-1] = SPACE[letters]
+        edges = np.flatnonzero(space[1:] != space[:-1])
+        start, end = edges[::2], edges[1::2]
+        sums = np.zeros(len(letters) + 1, np.uint64)
+        np.cumsum(letters * up[: len(letters)], out=sums[1:])
+        found[(sums[end] - sums[start]) * down[start] * np.uint64(ODD) >> np.uint64(48)] = True
+    return np.flatnonzero(found)
 
 
 @lru_cache(maxsize=1)
@@ -38,16 +61,6 @@ def directions() -> np.ndarray:
     return np.random.default_rng(42).standard_normal((PLACES, WIDTH), np.float32)
 
 
-def _texts_by_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(PLACES + 1, np.int64)
-    for batch in batches:
-        for text in batch.column(0):
-            counts[places(text.as_py())] += 1
-        counts[PLACES] += batch.num_rows
-    there = counts.nonzero()[0]
-    yield pa.record_batch([there, counts[there]], names=["place", "n"])
-
-
 def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros((WIDTH, WIDTH), np.int64)
     for batch in batches:
@@ -56,27 +69,16 @@ def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([np.arange(WIDTH**2), total.ravel()], names=["place", "n"])
 
 
-def _summed(df: DataFrame, task, size: int) -> np.ndarray:
-    """The sum of the arrays of ``size`` numbers that ``task`` makes of each partition."""
-    found = df.mapInArrow(task, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(size)
-    total[found["place"].to_numpy()] = found["n"].to_numpy()
-    return total
-
-
-def text_vector(text: Column, rarity: np.ndarray) -> Column:
+@F.pandas_udf(ArrayType(LongType()))
+def text_vector(texts: pd.Series) -> pd.Series:
     """A text's vector; null without words."""
 
-    @F.pandas_udf("array<long>")
-    def vector(texts: pd.Series) -> pd.Series:
-        def one(text: str | None) -> np.ndarray | None:
-            at = places(text)
-            total = rarity[at] @ directions()[at]
-            return np.rint(total * (SCALE / max(np.linalg.norm(total), 1e-9))).astype(np.int64) if len(at) else None
-
-        return pd.Series([one(text) for text in texts], dtype=object)
+    def one(text: str | None) -> np.ndarray | None:
+        at = places(text)
+        total = directions()[at].sum(axis=0)
+        return np.rint(total * (SCALE / max(np.linalg.norm(total), 1e-9))).astype(np.int64) if len(at) else None
 
-    return vector(text)
+    return pd.Series([one(text) for text in texts], dtype=object)
 
 
 def with_topics(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", topic_col: str = "topic") -> DataFrame:
@@ -85,14 +87,15 @@ def with_topics(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
     Null and empty texts have a null topic, and languages must not be null.  Equal texts of a
     language have one topic, and a rerun finds the same ones.  An empty table gives an empty one.
     """
-    counts = _summed(docs.select(text_col), _texts_by_place, PLACES + 1)
-    rarity = np.log((counts[PLACES] + 1) / (counts[:PLACES] + 1)).astype(np.float32)
-    placed = docs.withColumn("_vector", text_vector(F.col(text_col), rarity))
+    placed = docs.withColumn("_vector", text_vector(text_col))
     vectors = stored(placed.where("_vector IS NOT NULL").select(F.col(lang_col).alias("_lang"), "_vector"))
     mean = F.array(*(F.round(F.avg(F.col("_vector")[i])).cast("long") for i in range(WIDTH)))
     means = stored(vectors.groupBy("_lang").agg(mean.alias("_mean")))
     apart = vectors.join(means, "_lang").select(F.zip_with("_vector", "_mean", lambda v, m: v - m).alias("apart"))
-    _, axes = np.linalg.eigh(_summed(apart, _products, WIDTH**2).reshape(WIDTH, WIDTH))
+    sums = apart.mapInArrow(_products, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    products = np.zeros(WIDTH**2)
+    products[sums["place"].to_numpy()] = sums["n"].to_numpy()
+    _, axes = np.linalg.eigh(products.reshape(WIDTH, WIDTH))
 
     def side(axis: np.ndarray) -> Column:
         weights = np.rint(axis * SCALE).astype(int).tolist()

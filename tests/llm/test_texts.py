@@ -190,6 +190,16 @@ def test_mixing_rakes_small_sources_by_themselves(spark, monkeypatch):
         assert found[0] == pytest.approx(found[1]) and found[0]
 
 
+def test_equal_words_have_equal_places(monkeypatch):
+    assert list(topics.places("Über  the\tRIVER\nthe")) == sorted({*topics.places("the river"), *topics.places("Über")})
+    pool = [f"w{i}" for i in range(500)]
+    assert len(topics.places(" ".join(pool * 2))) > 490 and len(topics.places(None)) == len(topics.places(" \n")) == 0
+    monkeypatch.setattr(topics, "BLOCK", 8)
+    topics.powers.cache_clear()
+    assert set(topics.places("stone a moon")) == {*topics.places("stone"), *topics.places("a"), *topics.places("moon")}
+    topics.powers.cache_clear()
+
+
 def test_topics_part_the_themes_of_every_language(spark, docs, none):
     rng = random.Random(3)
     themes = {("en", 0): "ship sail port wave", ("en", 1): "bread oven flour salt", ("de", 0): "Schiff Segel Hafen Welle", ("de", 1): "Brot Ofen Mehl Salz"}
