@@ -44,3 +44,9 @@ def test_a_ledger_without_bills_raises_nothing(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     spark.createDataFrame([], SCHEMA).coalesce(1).write.parquet(f"{folder}/ledger")
     assert alerts.follow_bills(spark, f"{folder}/ledger", f"{folder}/run").count() == 0
+
+
+def test_bills_move_once_and_are_judged_without_python(spark):
+    runs = alerts.missed_runs(spark.createDataFrame([], "id long, payment_no long, due_on date, missed boolean"))
+    plan = runs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Pandas" not in plan and "Python" not in plan
