@@ -8,6 +8,8 @@ and default timing aggregates before its running shares.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -175,6 +177,32 @@ def annualised_return_by_grade(clean_with_payments: DataFrame) -> DataFrame:
     return grouped.withColumn("annualised_return", F.when(usable, F.exp(rate) - 1)).orderBy("grade")
 
 
+def flow_rates(flows: pa.Array, worth: pa.Array) -> pa.Array:
+    """The log rate at which each list of (days, amount) is worth what is given; 0 for an empty list.
+
+    Newton's method for all lists at once.  The logarithm of a list's worth is convex in the
+    rate, so the method ends at the root from any start, mostly after a few steps.
+    """
+    sizes = np.diff(flows.offsets.to_numpy())
+    rates, some, items = np.zeros(len(sizes)), sizes > 0, flows.flatten()
+    if not some.any():
+        return pa.array(rates)
+    sizes, goal = sizes[some], np.log(worth.to_numpy(zero_copy_only=False)[some])
+    years, amounts = items.field(0).to_numpy() / 365, np.log(items.field(1).to_numpy())
+    first, rate = np.cumsum(sizes) - sizes, np.zeros(len(sizes))
+    for _ in range(200):
+        powers = amounts - np.repeat(rate, sizes) * years
+        largest = np.maximum.reduceat(powers, first)
+        parts = np.exp(powers - np.repeat(largest, sizes))
+        total = np.add.reduceat(parts, first)
+        step = (largest + np.log(total) - goal) * total / np.add.reduceat(parts * years, first)
+        rate += step
+        if (np.abs(step) <= 1e-11 * (1 + np.abs(rate))).all():
+            break
+    rates[some] = rate
+    return pa.array(rates)
+
+
 def loan_cash_returns(clean: DataFrame, payments: DataFrame) -> DataFrame:
     """Yearly internal rate of return of each closed, funded loan from its funding and its dated payments.
 
@@ -197,11 +225,11 @@ def loan_cash_returns(clean: DataFrame, payments: DataFrame) -> DataFrame:
             "received": F.aggregate("flows", F.lit(0).cast("decimal(38,6)"), lambda t, x: (t + x["amount"].cast("decimal(20,6)")).cast("decimal(38,6)")).cast("double"),
         }
     )
-    present = lambda x: F.aggregate("flows", F.lit(0.0), lambda t, f: t + f["amount"] * F.exp(-x * f["days"] / 365))
+    rate = F.arrow_udf(flow_rates, "double")("flows", "funded_amnt")
     # Had everything come on the first or the last day, the rate would be one of these.
     growth, first, last = F.log(C("received") / C("funded_amnt")), C("flows")[0]["days"], F.element_at("flows", -1)["days"]
     ends = growth * 365 / first, growth * 365 / last
-    rate = yearly_rate(C("funded_amnt"), F.least(*ends), F.greatest(*ends), present)
+    rate = F.greatest(F.least(rate, F.greatest(*ends)), F.least(*ends))
     return summed.select(
         "id", "grade", "funded_amnt", "payments", "received",
         F.when(C("payments") == 0, F.lit(-1.0)).otherwise(F.exp(rate) - 1).alias("annual_return"),

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime
+import math
+import random
 import shutil
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +59,17 @@ def test_cash_returns(spark):
     assert (found[3].payments, found[3].received, found[3].annual_return) == (0, 0.0, -1.0)
 
 
+def test_rates_of_many_cash_flows_at_once():
+    # Made-up payments: none, one, many, and all but nothing lost or won.
+    rng = random.Random(3)
+    flows = [[], [(1, 30_000.0)], [(4000, 0.01)], *([(rng.randrange(1, 2500), rng.uniform(0.01, 900)) for _ in range(rng.randrange(1, 60))] for _ in range(500))]
+    lists = pa.array([[{"days": d, "amount": a} for d, a in flow] for flow in flows], pa.list_(pa.struct({"days": pa.int32(), "amount": pa.float64()})))
+    rates = analytics.flow_rates(lists, pa.array([10_000.0] * len(flows))).to_pylist()
+    assert rates[0] == 0
+    for flow, rate in list(zip(flows, rates))[1:]:
+        assert sum(a * math.exp(-rate * d / 365) for d, a in flow) == pytest.approx(10_000, rel=1e-9)
+
+
 def test_annualised_return_of_a_loan_paid_in_full(spark):
     interest = 36 * 10_000 * (0.1 / 12) / (1 - (1 + 0.1 / 12) ** -36) - 10_000
     row = (1, "A", 10_000.0, datetime.date(2015, 1, 1), 1, "Jan-2018", 10_000.0, interest, 0.0, 0.0)
