@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.numeric import pct
 from loanbook.operators.clean import cleaning_failures
-from loanbook.plans import analytics, backtest, jobs
+from loanbook.plans import analytics, backtest, jobs, servicing
 from loanbook.sources import store
 from loanbook.sources.loan_files import csv_fields, well_quoted
 
@@ -70,6 +70,10 @@ def test_rates_of_many_cash_flows_at_once():
         assert sum(a * math.exp(-rate * d / 365) for d, a in flow) == pytest.approx(10_000, rel=1e-9)
 
 
+def test_a_larger_ledger_is_divided_into_more_parts(spark):
+    assert servicing.by_loan(spark.range(1000), rows=10).rdd.getNumPartitions() == 100
+
+
 def test_annualised_return_of_a_loan_paid_in_full(spark):
     interest = 36 * 10_000 * (0.1 / 12) / (1 - (1 + 0.1 / 12) ** -36) - 10_000
     row = (1, "A", 10_000.0, datetime.date(2015, 1, 1), 1, "Jan-2018", 10_000.0, interest, 0.0, 0.0)
