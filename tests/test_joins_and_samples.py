@@ -94,6 +94,14 @@ def test_records_span_lines_and_blocks(spark):
             spark.conf.set(key, value)
 
 
+def test_only_records_that_span_blocks_move(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{folder}/one.csv", "w") as file:
+        file.write('id,note\n1,"a\nb"\n')
+    plan = multiline.records(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_repeat_borrowers_are_found_by_their_details_alone(spark):
     # Made-up borrowers: every fifth one applies again, with a typing error and one detail missing or changed.
     rng = random.Random(5)
