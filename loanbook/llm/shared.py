@@ -1,13 +1,11 @@
-"""What several text operators need: words, stored intermediate tables, connected components."""
+"""What several text operators need: words and connected components."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.session import shared_root
+from loanbook.session import stored
 
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -18,21 +16,6 @@ def words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").lower().split() if text else []
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's shared folder and read it back.
-
-    This ends the lineage, so a lost executor costs a reread and not a rerun, and
-    lets a join on the table split hot keys at run time.  The files go when the
-    session's JVM ends.
-    """
-    spark = df.sparkSession
-    path = f"{shared_root(spark)}/loanbook-text/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def components(links: DataFrame) -> DataFrame:
     """Connected components of an undirected graph: (node, root), root the smallest node reached.
 

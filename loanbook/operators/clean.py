@@ -65,19 +65,21 @@ def clean_loans(
     with_loan_id: bool = True,
     keep: Sequence[str] = (),
     lenient: bool = False,
+    ranged: bool = False,
 ) -> DataFrame:
     """The clean loan table from current loans (one row per id).
 
     ``loan_id`` numbers the loans 1..N in id order.  ``keep`` carries extra
     current-loan columns (such as ``emp_title`` or ``last_pymnt_d``) after the
     clean columns.  Unparseable term or issue month stops the job unless
-    ``lenient``, which turns them into nulls.
+    ``lenient``, which turns them into nulls.  ``ranged`` tells that the loans
+    already lie in ranges of their ids (see ``assign_row_id``).
     """
     derived = derive_clean_columns(drop_incomplete(current), lenient)
     cols = [c for c in CLEAN_COLUMNS if c != "loan_id"] + list(keep)
     if not with_loan_id:
         return derived.select(*cols)
-    numbered = assign_row_id(derived.select(*cols), ["id"], id_col="loan_id")
+    numbered = assign_row_id(derived.select(*cols), ["id"], id_col="loan_id", ranged=ranged)
     return numbered.select(*CLEAN_COLUMNS, *keep)
 
 

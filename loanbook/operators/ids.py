@@ -2,7 +2,7 @@
 
 ``assign_row_id`` numbers rows 1..N in the order of a key without moving every
 row to one task: rows are range-partitioned and sorted by the key, each row is
-stamped with its partition and position, the stamped table is checkpointed to
+stamped with its partition and position, the stamped table is written to
 the shared folder so positions cannot change on recomputation, and a small
 table of per-partition counts (one row per partition) gives each partition its
 offset.  Ids are the global rank by the key, whatever the partitioning.
@@ -21,26 +21,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.session import ensure_checkpoint_dir
+from loanbook.session import stored
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
-def assign_row_id(df: DataFrame, order_by: Sequence[str | Column], id_col: str = "row_id") -> DataFrame:
+def assign_row_id(
+    df: DataFrame, order_by: Sequence[str | Column], id_col: str = "row_id", ranged: bool = False
+) -> DataFrame:
     """Add ``id_col`` = 1..N, dense and unique, in ascending ``order_by`` order.
 
     The order columns should identify rows uniquely; ties get distinct ids in
-    an arbitrary but fixed order.
+    an arbitrary but fixed order.  ``ranged`` tells that ``df`` comes from a
+    ``repartitionByRange`` by the same columns, which saves moving its rows again.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    stamped = (
-        df.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    placed = df if ranged else df.repartitionByRange(*keys)
+    # Stored by columns, so that whoever needs few of them reads no others.
+    stamped = stored(placed.sortWithinPartitions(*keys).withColumn("_pos", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_pos"), _POS_BITS)
     # One row per partition: the number of rows and how many rows come before it.
     offsets = (
@@ -56,8 +54,9 @@ def assign_row_id(df: DataFrame, order_by: Sequence[str | Column], id_col: str =
         .select("_part", "_offset")
     )
     local = F.col("_pos").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
+    # Every row has its offset; a left join is left out where nobody asks for the ids.
     return (
-        stamped.join(F.broadcast(offsets), part == F.col("_part"))
+        stamped.join(F.broadcast(offsets), part == F.col("_part"), "left")
         .withColumn(id_col, (F.col("_offset") + local + 1).cast("long"))
         .drop("_pos", "_part", "_offset")
     )

@@ -42,7 +42,11 @@ def current_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_stage(spark: SparkSession, data_dir: str, with_loan_id: bool = False, keep=()) -> DataFrame:
     """Clean loans; ``loan_id`` is only assigned when a job needs it."""
-    return clean_ops.clean_loans(current_stage(spark, data_dir), with_loan_id=with_loan_id, keep=keep)
+    if not with_loan_id:
+        return clean_ops.clean_loans(current_stage(spark, data_dir), with_loan_id=False, keep=keep)
+    # One shuffle brings the versions of each loan together and the loans in the order of their ids.
+    current = collapse_versions(tables.loan_records(spark, data_dir).repartitionByRange("id"))
+    return clean_ops.clean_loans(current, keep=keep, ranged=True)
 
 
 def scored_stage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import re
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,6 +40,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_root(spark) + "/checkpoints")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's shared folder and read it back.
+
+    This ends the lineage, so a lost executor costs a reread and not a rerun, and
+    lets a join on the table split hot keys at run time.  The files go when the
+    session's JVM ends.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/loanbook-stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def dataset_key(path: str) -> str:
     """A short stable name for an input folder, used to keep outputs apart."""
     name = re.sub(r"[^A-Za-z0-9_.-]+", "_", path.rstrip("/").rsplit("/", 1)[-1]) or "data"

@@ -14,6 +14,7 @@ from loanbook.operators.history import status_transitions
 from loanbook.operators.ids import assign_row_id, first_k_per_group
 from loanbook.operators.sampling import stratified_sample
 from loanbook.operators.upsert import current_loans, merge_versions
+from loanbook.plans import jobs
 from loanbook.sources import loan_files, tables
 
 
@@ -26,6 +27,19 @@ def test_row_ids_are_dense_ranks_under_any_partitioning(spark):
         assert [r.k for r in got] == expected
 
 
+def test_row_ids_of_ranged_rows_are_ranks(spark):
+    base = spark.range(3000).select((F.col("id") * 7 % 3001).alias("k"), F.col("id").alias("v"))
+    ranged = base.repartitionByRange(7, "k").dropDuplicates(["k"])
+    got = assign_row_id(ranged, ["k"], "rid", ranged=True).orderBy("rid").collect()
+    assert [r.rid for r in got] == list(range(1, 3001))
+    assert [r.k for r in got] == sorted(r.k for r in got)
+
+
+def test_numbered_loans_are_read_by_column(spark, odd):
+    grades = jobs.clean_stage(spark, odd, with_loan_id=True).select("grade").distinct()
+    assert "ReadSchema: struct<grade:string>" in grades._jdf.queryExecution().toString()
+
+
 def test_first_k_per_group_matches_sorting(spark):
     # Made-up groups of very different sizes, one holding most rows.
     rows = [(g, i) for g, n in (("big", 3000), ("mid", 120), ("tiny", 3)) for i in range(n)]
