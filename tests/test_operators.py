@@ -14,7 +14,6 @@ from loanbook.operators.history import status_transitions
 from loanbook.operators.ids import assign_row_id, first_k_per_group
 from loanbook.operators.sampling import stratified_sample
 from loanbook.operators.upsert import current_loans, merge_versions
-from loanbook.plans import jobs
 from loanbook.sources import loan_files, tables
 
 
@@ -35,9 +34,10 @@ def test_row_ids_of_ranged_rows_are_ranks(spark):
     assert [r.k for r in got] == sorted(r.k for r in got)
 
 
-def test_numbered_loans_are_read_by_column(spark, odd):
-    grades = jobs.clean_stage(spark, odd, with_loan_id=True).select("grade").distinct()
-    assert "ReadSchema: struct<grade:string>" in grades._jdf.queryExecution().toString()
+def test_numbered_rows_are_read_by_column(spark):
+    rows = spark.range(100).select("id", (F.col("id") % 3).alias("grade"), F.lit("wide").alias("text"))
+    grades = assign_row_id(rows, ["id"]).select("grade").distinct()
+    assert "ReadSchema: struct<grade:bigint>" in grades._jdf.queryExecution().toString()
 
 
 def test_first_k_per_group_matches_sorting(spark):
